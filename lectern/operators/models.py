@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lectern.operators.similarity import content_pair_scores, rank_neighbors, rating_pair_distances
 from lectern.operators.text import book_count, tag_terms, term_document_frequency, tfidf_weights
@@ -34,8 +35,9 @@ def content_neighbors(clean: DataFrame, k: int = CONTENT_K, queries: DataFrame |
     """
     scores = content_pair_scores(content_weights(clean), queries=queries)
     books = clean.select("id")
+    owners = None if queries is None else queries.select(F.col("id").alias("book_id"))
     return rank_neighbors(
-        scores, books, k, "score", descending=True, pad_value=0.0, item="id", queries=queries, max_behind=0
+        scores, books, k, "score", descending=True, pad_value=0.0, item="id", queries=owners, max_behind=0
     )
 
 

@@ -47,7 +47,7 @@ def _norm_value(v):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm_value(x) for x in v)
+        return _norm_value(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if hasattr(v, "tolist"):
