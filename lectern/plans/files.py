@@ -37,7 +37,7 @@ def catalog_snapshot_write(spark: SparkSession, data_dir: str, store_dir: str |
     """Write the catalog as a new CSV snapshot version and return what reads back."""
     raw = read_catalog(spark, data_dir)
     version = write_snapshot(
-        raw.select("id", "title", "tags"), store_dir or store.default_store(spark), CATALOG_SNAPSHOT,
+        raw.select("id", "title", "tags"), store_dir or store.default_store(spark, data_dir), CATALOG_SNAPSHOT,
         {"source_version": store.source_version(raw)},
     )
     return read_snapshot(spark, version, CATALOG_SNAPSHOT)
@@ -47,7 +47,7 @@ def ratings_snapshot_write(spark: SparkSession, data_dir: str, store_dir: str |
     """Write the ratings as a new CSV snapshot version and return what reads back."""
     marks = read_marks(spark, data_dir)
     version = write_snapshot(
-        marks, store_dir or store.default_store(spark), RATINGS_SNAPSHOT, {"source_version": store.source_version(marks)}
+        marks, store_dir or store.default_store(spark, data_dir), RATINGS_SNAPSHOT, {"source_version": store.source_version(marks)}
     )
     return read_snapshot(spark, version, RATINGS_SNAPSHOT)
 
@@ -62,7 +62,7 @@ def upload_content_model_build(spark: SparkSession, data_dir: str, store_dir: st
     All catalog files read as one file in (file name, line) order; rejected
     lines are stored beside the model, which records the upload version.
     """
-    root = store_dir or store.default_store(spark)
+    root = store_dir or store.default_store(spark, data_dir)
     uploads = read_uploads(spark, data_dir)
     rows = read_uploaded_catalog(uploads).withColumn("ord", F.struct("file_name", "line_no"))
     clean = cat.clean_catalog(rows, order_by="ord")
@@ -75,7 +75,7 @@ def upload_content_model_build(spark: SparkSession, data_dir: str, store_dir: st
 
 def upload_knn_model_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Start-up path: the rating matrix built straight from the uploaded rating files."""
-    root = store_dir or store.default_store(spark)
+    root = store_dir or store.default_store(spark, data_dir)
     uploads = read_uploads(spark, data_dir)
     marks = read_uploaded_ratings(uploads).select("book_id", "user_id", "rating", "status")
     vdir, _ = store.new_version(spark, root, "upload_knn_model")

@@ -34,14 +34,14 @@ def build_knn_model(marks: DataFrame, source: str, store_dir: str) -> DataFrame:
 def knn_model_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the rating model: long book x user matrix with per-book norms."""
     marks = read_marks(spark, data_dir)
-    return build_knn_model(marks, store.source_version(marks), store_dir or store.default_store(spark))
+    return build_knn_model(marks, store.source_version(marks), store_dir or store.default_store(spark, data_dir))
 
 
 def knn_model_load_or_build(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, force: bool = False
 ) -> DataFrame:
     """Serve the stored rating model if it was built from the current ratings."""
-    root = store_dir or store.default_store(spark)
+    root = store_dir or store.default_store(spark, data_dir)
     marks = read_marks(spark, data_dir)
     source = store.source_version(marks)
     if not force:

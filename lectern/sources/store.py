@@ -72,9 +72,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def default_store(spark: SparkSession) -> str:
-    """Store root used when a job is not given one: beneath the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/store"
+def default_store(spark: SparkSession, data_dir: str) -> str:
+    """Store root used when a job is not given one: beneath the checkpoint folder.
+
+    One root per input folder, so jobs over different inputs never share
+    versions.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/store/{key}"
 
 
 def versions(spark: SparkSession, root: str, name: str) -> list[Version]:
