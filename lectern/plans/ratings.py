@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.operators import ratings as rt
+from lectern.operators.approx import approx_knn_neighbors as approx_knn
 from lectern.operators.models import KNN_K, knn_neighbors
 from lectern.operators.similarity import rating_pair_distances as pair_distances
 from lectern.sources import store
@@ -150,3 +151,28 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("book_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def approx_knn_neighbors(spark: SparkSession, data_dir: str, k: int = KNN_K) -> DataFrame:
+    """Approximately the nine nearest books per rated book, with exact distances."""
+    return approx_knn(rt.rating_matrix(read_marks(spark, data_dir)), k)
+
+
+def rating_matrix_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating matrix in which a user's latest rating of a book replaces earlier ones.
+
+    The ratings are the stored marks followed by the rating messages in arrival
+    order; a message is later than every stored mark.  Cells take the rating
+    at the latest position (a real rating beats a null), then norms as usual.
+    """
+    from lectern.operators import messages as msg
+    from lectern.sources.tables import read_messages
+
+    stored = read_marks(spark, data_dir).select(
+        "book_id", "user_id", "rating", "status", F.lit(0).cast("bigint").alias("pos")
+    )
+    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(2**62))
+    fresh = msg.rating_rows(msg.decode_messages(read_messages(spark, data_dir))).select(
+        "book_id", "user_id", "rating", "status", (arrival + F.lit(1)).alias("pos")
+    )
+    return rt.rating_matrix(stored.unionByName(fresh), on_conflict="last", order_by="pos")
