@@ -53,3 +53,9 @@ def space_class() -> str:
 def digit_chars() -> str:
     """All ``str.isdigit()`` characters as one string (for ``translate``)."""
     return "".join(chr(cp) for lo, hi in _ranges(str.isdigit) for cp in range(lo, hi + 1))
+
+
+@lru_cache(maxsize=None)
+def space_chars() -> str:
+    """All ``str.isspace()`` characters as one string (for ``btrim``)."""
+    return "".join(chr(cp) for lo, hi in _ranges(str.isspace) for cp in range(lo, hi + 1))

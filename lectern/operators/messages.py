@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.charclass import space_class
+from lectern.functions.charclass import space_chars
 from lectern.functions.parse import (
     INT_PATTERN,
     epoch_ms_to_timestamp,
@@ -34,14 +34,23 @@ LATE_SECONDS = 600
 
 
 def _strip(c: Column) -> Column:
-    ws = space_class()
-    return F.regexp_replace(c, f"^{ws}+|{ws}+$", "")
+    return F.btrim(c, F.lit(space_chars()))
 
 
-def _fields_map(pieces: Column) -> Column:
-    """Map of stripped ``key=value`` pieces, the last value of a repeated key winning."""
-    keys = F.transform(pieces, lambda p: _strip(F.split(p, "=", -1)[0]))
-    vals = F.transform(pieces, lambda p: _strip(F.split(p, "=", -1)[1]))
+def _piece_keys(pieces: Column) -> Column:
+    return F.transform(pieces, lambda p: _strip(F.substring_index(p, "=", 1)))
+
+
+def _piece_values(pieces: Column) -> Column:
+    return F.transform(pieces, lambda p: _strip(F.substring_index(p, "=", -1)))
+
+
+def _fields_map(keys: Column, vals: Column) -> Column:
+    """Map of keys to values, the last value of a repeated key winning.
+
+    ``keys`` and ``vals`` should be plain column references, so that the
+    stripping that produced them is not repeated inside the lambda.
+    """
     distinct_keys = F.array_distinct(keys)
     last_vals = F.transform(
         distinct_keys,
@@ -57,32 +66,37 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     ``}`` gets ``no_braces``; a piece without exactly one ``=`` (an empty
     content is one empty piece) gets ``bad_field``.  ``keep`` names further
     input columns to carry along.
+
+    The decoded columns leave through a one-row ``inline`` generator.  Filters
+    on them cannot be pushed beneath it, so each row's field map is built
+    once, however many later expressions read it.
     """
     body = F.col("body")
-    braced = F.coalesce(body.rlike(r"^[^{]*\{[^}]*\}"), F.lit(False))
-    title = F.regexp_extract(body, r"^([^{]*)\{", 1)
-    content = F.regexp_extract(body, r"^[^{]*\{([^}]*)\}", 1)
-    pieces = F.split(content, ", ", -1)
+    open_at = F.instr(body, "{")
+    after = body.substr(open_at + 1, F.lit(2**31 - 1))
+    braced = (open_at > 0) & (F.instr(after, "}") > 0)
+    pieces = F.split(F.substring_index(after, "}", 1), ", ", -1)
     well_formed = F.forall(pieces, lambda p: F.size(F.split(p, "=", -1)) == 2)
     reason = (
         F.when(F.col("frame") == "ERROR", F.lit("error_frame"))
-        .when(~braced, F.lit("no_braces"))
+        .when(~F.coalesce(braced, F.lit(False)), F.lit("no_braces"))
         .when(~well_formed, F.lit("bad_field"))
     )
     staged = messages.select(
-        "message_id", "queue", "frame", "received_at", *keep, reason.alias("reason"), title.alias("_title"), pieces.alias("_pieces")
+        "message_id", "queue", "frame", "received_at", *keep,
+        reason.alias("reason"), F.substring_index(body, "{", 1).alias("_title"), pieces.alias("_pieces"),
+    ).select(
+        "*", _piece_keys(F.col("_pieces")).alias("_keys"), _piece_values(F.col("_pieces")).alias("_vals")
     )
     ok = F.col("reason").isNull()
-    return staged.select(
-        "message_id",
-        "queue",
-        "frame",
-        "received_at",
-        *keep,
+    decoded = F.struct(
         F.when(ok, F.col("_title")).alias("title"),
-        F.when(ok, _fields_map(F.col("_pieces"))).alias("fields"),
+        F.when(ok, _fields_map(F.col("_keys"), F.col("_vals"))).alias("fields"),
         ok.alias("ok"),
-        "reason",
+        F.col("reason").alias("reason"),
+    )
+    return staged.select(
+        "message_id", "queue", "frame", "received_at", *keep, F.inline(F.array(decoded))
     )
 
 

@@ -5,7 +5,7 @@ A sparse dot product is a self equi-join on the dimension followed by a
 grouped sum on the item pair; pairs that share no dimension are never
 produced, so the work is proportional to sum(df(dim)^2), never to N^2.
 
-The reference ranking still contains the pairs that share nothing (score 0,
+The ranking still contains the pairs that share nothing (score 0,
 distance 1).  ``rank_neighbors`` adds them back exactly as padding drawn from
 the smallest ids, see its docstring.
 """

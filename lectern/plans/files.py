@@ -14,7 +14,7 @@ from lectern.operators import ratings as rt
 from lectern.operators.models import CONTENT_K, content_neighbors
 from lectern.sources import store
 from lectern.sources.csv_lines import read_uploaded_catalog, read_uploaded_ratings, upload_rejects
-from lectern.sources.snapshots import CATALOG_SNAPSHOT, RATINGS_SNAPSHOT, read_snapshot, write_snapshot
+from lectern.sources.snapshots import CATALOG_EXPORT, RATINGS_EXPORT, read_snapshot, write_snapshot
 from lectern.sources.tables import read_catalog, read_marks, read_uploads
 
 
@@ -37,19 +37,19 @@ def catalog_snapshot_write(spark: SparkSession, data_dir: str, store_dir: str |
     """Write the catalog as a new CSV snapshot version and return what reads back."""
     raw = read_catalog(spark, data_dir)
     version = write_snapshot(
-        raw.select("id", "title", "tags"), store_dir or store.default_store(spark, data_dir), CATALOG_SNAPSHOT,
+        raw.select("id", "title", "tags"), store_dir or store.default_store(spark, data_dir), CATALOG_EXPORT,
         {"source_version": store.source_version(raw)},
     )
-    return read_snapshot(spark, version, CATALOG_SNAPSHOT)
+    return read_snapshot(spark, version, CATALOG_EXPORT)
 
 
 def ratings_snapshot_write(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the ratings as a new CSV snapshot version and return what reads back."""
     marks = read_marks(spark, data_dir)
     version = write_snapshot(
-        marks, store_dir or store.default_store(spark, data_dir), RATINGS_SNAPSHOT, {"source_version": store.source_version(marks)}
+        marks, store_dir or store.default_store(spark, data_dir), RATINGS_EXPORT, {"source_version": store.source_version(marks)}
     )
-    return read_snapshot(spark, version, RATINGS_SNAPSHOT)
+    return read_snapshot(spark, version, RATINGS_EXPORT)
 
 
 def _quarantine(uploads: DataFrame, vdir: str) -> None:

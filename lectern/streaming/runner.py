@@ -40,6 +40,16 @@ def landing_stream(
     )
 
 
+def read_landed(spark: SparkSession, folder: str, table: str, glob: str | None = None) -> DataFrame:
+    """Batch read of the same landed files a ``landing_stream`` takes in."""
+    raw = spark.read.schema(schema_ddl(table)).option("pathGlobFilter", glob or f"{table}*.parquet").parquet(folder)
+    return typed(raw, table).select(
+        "*",
+        F.col("_metadata.file_path").alias("landed_file"),
+        F.col("_metadata.row_index").alias("landed_row"),
+    )
+
+
 def landing_folder(table_path_or_folder: str) -> str:
     """The folder a table file lands in (a folder is returned as is)."""
     p = table_path_or_folder.rstrip("/")
