@@ -31,22 +31,30 @@ def content_neighbors(clean: DataFrame, k: int = CONTENT_K, queries: DataFrame |
     """``book_id, rank, rec_id, score``: each book's ``k`` best other books.
 
     Scores are never negative, so no present pair ranks behind the zero pad
-    and the pad pool is just the ``k + 1`` smallest ids.
+    and the pad pool is just the ``k + 1`` smallest ids.  The books and their
+    weights feed several branches (vocabulary, book count, pad pool), so each
+    is written once to the checkpoint folder rather than recomputed per branch.
     """
-    scores = content_pair_scores(content_weights(clean), queries=queries)
-    books = clean.select("id")
+    books = materialize(clean.select("id", "tags"))
+    scores = content_pair_scores(materialize(content_weights(books)), queries=queries)
     owners = None if queries is None else queries.select(F.col("id").alias("book_id"))
     return rank_neighbors(
         scores, books, k, "score", descending=True, pad_value=0.0, item="id", queries=owners, max_behind=0
     )
 
 
-def knn_neighbors(matrix: DataFrame, k: int = KNN_K, queries: DataFrame | None = None) -> DataFrame:
+def knn_neighbors(
+    matrix: DataFrame, k: int = KNN_K, queries: DataFrame | None = None, materialized: bool = False
+) -> DataFrame:
     """``book_id, rank, rec_id, distance``: each book's ``k`` nearest other books.
 
-    The pair distances are materialised once: they feed the ranking and the
-    count of pairs farther than distance 1 that sizes the pad pool.
+    The matrix and the pair distances are materialised once: the pairs feed
+    the ranking and the count of pairs farther than distance 1 that sizes the
+    pad pool, the matrix feeds the pairs and the list of books.  Pass
+    ``materialized=True`` when ``matrix`` is already stored.
     """
+    if not materialized:
+        matrix = materialize(matrix)
     pairs = materialize(rating_pair_distances(matrix, queries=queries).select("book_id", "rec_id", "distance"))
     books = matrix.select("book_id").distinct()
     return rank_neighbors(pairs, books, k, "distance", descending=False, pad_value=1.0, queries=queries)

@@ -21,6 +21,15 @@ def filter_rated(marks: DataFrame) -> DataFrame:
     return typed.where(~F.col("rating").eqNullSafe(F.lit(0.0)))
 
 
+def matrix_books(marks: DataFrame) -> DataFrame:
+    """``book_id`` of every book present in the rating matrix, without building it.
+
+    A book is present when it keeps at least one rated mark with both keys.
+    """
+    rated = filter_rated(marks).where(F.col("book_id").isNotNull() & F.col("user_id").isNotNull())
+    return rated.select("book_id").distinct()
+
+
 def distinct_ratings(marks: DataFrame) -> DataFrame:
     """Rated marks without ``status``, one row per distinct triple (nulls equal)."""
     return filter_rated(marks).select("book_id", "user_id", "rating").distinct()

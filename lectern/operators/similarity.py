@@ -34,6 +34,10 @@ def sparse_pair_dots(
     semi-join before the self-join, so answering a few books never scores all.
     ``carry`` is a per-item constant (such as a norm) brought along so that no
     join back to a per-item table is needed.
+
+    Without ``queries`` the dot product is symmetric, so only pairs with
+    ``a < b`` are joined and summed, and each result is emitted in both
+    orders: half the join output and half the aggregation work.
     """
     left_cols = [F.col(item).alias("a"), F.col(dim).alias("d"), F.col(value).alias("va")]
     right_cols = [F.col(item).alias("b"), F.col(dim).alias("d"), F.col(value).alias("vb")]
@@ -48,7 +52,17 @@ def sparse_pair_dots(
     aggs = [F.sum(F.col("va") * F.col("vb")).alias("dot"), F.count(F.lit(1)).alias("common")]
     if carry:
         aggs += [F.first("ca").alias("carry_a"), F.first("cb").alias("carry_b")]
-    return left.join(right, "d").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(*aggs)
+    if queries is not None:
+        return left.join(right, "d").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(*aggs)
+    half = left.join(right, "d").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(*aggs)
+    fields = ["dot", "common"]
+    forward = [F.col("a").alias("a"), F.col("b").alias("b"), *[F.col(f).alias(f) for f in fields]]
+    backward = [F.col("b").alias("a"), F.col("a").alias("b"), *[F.col(f).alias(f) for f in fields]]
+    if carry:
+        forward += [F.col("carry_a").alias("carry_a"), F.col("carry_b").alias("carry_b")]
+        backward += [F.col("carry_b").alias("carry_a"), F.col("carry_a").alias("carry_b")]
+    both = F.explode(F.array(F.struct(*forward), F.struct(*backward))).alias("p")
+    return half.select(both).select("p.*")
 
 
 def content_pair_scores(weights: DataFrame, queries: DataFrame | None = None) -> DataFrame:
@@ -122,10 +136,11 @@ def rank_neighbors(
     result equals ranking the full item x item table, with padding bounded by
     ``k + 1`` rows per item plus the number of present pairs.
 
-    ``max_behind`` is the largest c_b.  When the caller cannot state it (it is
-    0 whenever no present pair ranks behind the pad value, as for similarity
-    scores), one small aggregate over ``pairs`` computes it, so ``pairs``
-    should be materialised first (see ``lectern.sources.workdir.materialize``).
+    ``max_behind`` is the largest c_b.  Pass 0 only when no present pair can
+    rank behind the pad value (similarity scores are never negative); the
+    padding then needs no anti-join.  When it is unknown, one small aggregate
+    over ``pairs`` computes it, so ``pairs`` should be materialised first (see
+    ``lectern.sources.workdir.materialize``).
     """
     sign = -1.0 if descending else 1.0
     pad_key = sign * round(pad_value, RANK_DECIMALS)
@@ -139,25 +154,26 @@ def rank_neighbors(
     order = Window.partitionBy("book_id").orderBy("key", "rec_id")
     best = keyed.withColumn("r", F.row_number().over(order)).where(F.col("r") <= k).drop("r")
 
-    behind = keyed.where(F.col("key") > F.lit(pad_key))
-    behind_count = behind.groupBy("book_id").agg(F.count(F.lit(1)).alias("c"))
-    ahead_count = best.where(F.col("key") < F.lit(pad_key)).groupBy("book_id").agg(F.count(F.lit(1)).alias("a"))
-
-    if max_behind is None:
-        max_behind = behind_count.agg(F.max("c")).first()[0] or 0
-    pool = _smallest_ids_array(ids, "book_id", k + 1 + int(max_behind))
-
-    needy = (
-        owners.join(ahead_count, "book_id", "left")
-        .join(behind_count, "book_id", "left")
-        .where(F.coalesce(F.col("a"), F.lit(0)) < k)
-        .select("book_id", F.coalesce(F.col("c"), F.lit(0)).alias("c"))
-    )
-    pads = (
-        needy.select("book_id", F.explode(F.slice(pool, 1, F.col("c") + k + 1)).alias("rec_id"))
-        .where(F.col("rec_id") != F.col("book_id"))
-        .join(behind.select("book_id", "rec_id"), ["book_id", "rec_id"], "left_anti")
-        .select("book_id", "rec_id", F.lit(float(pad_value)).alias("v"), F.lit(pad_key).alias("key"), F.lit(1).alias("is_pad"))
+    full = best.where(F.col("key") < F.lit(pad_key)).groupBy("book_id").agg(F.count(F.lit(1)).alias("a"))
+    full = full.where(F.col("a") >= k).select("book_id")
+    needy = owners.join(full, "book_id", "left_anti")
+
+    if max_behind == 0:
+        # The caller guarantees that no present pair ranks behind the pad value.
+        pool = _smallest_ids_array(ids, "book_id", k + 1)
+        pads = needy.select("book_id", F.explode(pool).alias("rec_id"))
+    else:
+        behind = keyed.where(F.col("key") > F.lit(pad_key))
+        behind_count = behind.groupBy("book_id").agg(F.count(F.lit(1)).alias("c"))
+        if max_behind is None:
+            max_behind = behind_count.agg(F.max("c")).first()[0] or 0
+        pool = _smallest_ids_array(ids, "book_id", k + 1 + int(max_behind))
+        sized = needy.join(behind_count, "book_id", "left").select("book_id", F.coalesce(F.col("c"), F.lit(0)).alias("c"))
+        pads = sized.select("book_id", F.explode(F.slice(pool, 1, F.col("c") + k + 1)).alias("rec_id")).join(
+            behind.select("book_id", "rec_id"), ["book_id", "rec_id"], "left_anti"
+        )
+    pads = pads.where(F.col("rec_id") != F.col("book_id")).select(
+        "book_id", "rec_id", F.lit(float(pad_value)).alias("v"), F.lit(pad_key).alias("key"), F.lit(1).alias("is_pad")
     )
     candidates = best.withColumn("is_pad", F.lit(0)).unionByName(pads)
     merged = candidates.groupBy("book_id", "rec_id").agg(

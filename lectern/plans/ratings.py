@@ -11,6 +11,7 @@ from lectern.operators.models import KNN_K, knn_neighbors
 from lectern.operators.similarity import rating_pair_distances as pair_distances
 from lectern.sources import store
 from lectern.sources.tables import read_catalog, read_marks
+from lectern.sources.workdir import materialize
 
 
 def rated_marks_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def knn_model_load_or_build(
 
 def rating_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine distance of every ordered pair of books with a common user."""
-    return pair_distances(rt.rating_matrix(read_marks(spark, data_dir)))
+    return pair_distances(materialize(rt.rating_matrix(read_marks(spark, data_dir))))
 
 
 def knn_all_books(spark: SparkSession, data_dir: str, k: int = KNN_K) -> DataFrame:
@@ -155,7 +156,7 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_knn_neighbors(spark: SparkSession, data_dir: str, k: int = KNN_K) -> DataFrame:
     """Approximately the nine nearest books per rated book, with exact distances."""
-    return approx_knn(rt.rating_matrix(read_marks(spark, data_dir)), k)
+    return approx_knn(materialize(rt.rating_matrix(read_marks(spark, data_dir))), k)
 
 
 def rating_matrix_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:

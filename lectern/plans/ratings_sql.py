@@ -6,6 +6,12 @@ distance 1, as an independent brute-force check of the Spark job.
 
 from __future__ import annotations
 
+
+def render(sql: str) -> str:
+    """These statements have no placeholders."""
+    return sql
+
+
 # Rated marks: NaN read as null, rating 0 dropped, status projected away, distinct.
 RATED_CTE = """
 rated AS (

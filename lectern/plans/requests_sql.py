@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from lectern.plans.content_sql import WEIGHTS_CTE
+from lectern.plans.content_sql import WEIGHTS_CTE, render
 from lectern.plans.ratings_sql import MATRIX_CTE
 
+__all__ = ["render"]
+
 # Typed request fields: trimmed text that is an optional sign and ASCII digits.
 PARSED_CTE = """
 parsed AS (
