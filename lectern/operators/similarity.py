@@ -19,6 +19,27 @@ from pyspark.sql import functions as F
 # that floating-point noise in summation order cannot reorder ties.
 RANK_DECIMALS = 6
 
+# A dimension (user or term) with more entries than this is split across
+# several join tasks.  Hot dimensions number at most (entries / HOT_DIMENSION),
+# which bounds the broadcast list of them.
+HOT_DIMENSION = 5000
+
+
+def _salted_sides(vectors: DataFrame, dim: str, hot: int) -> tuple[DataFrame, DataFrame]:
+    """Both join sides with a ``salt`` column that splits hot dimensions.
+
+    A dimension with n > ``hot`` entries gets s = ceil(n / hot) salts: each
+    left row takes one salt by a hash of its row, each right row is repeated
+    under every salt, so the n x n pairs of that dimension are produced by s
+    tasks instead of one.  Other dimensions keep salt 0 and are not repeated.
+    """
+    counts = vectors.groupBy(dim).agg(F.count(F.lit(1)).alias("_n"))
+    hot_dims = counts.where(F.col("_n") > hot).select(dim, F.ceil(F.col("_n") / F.lit(hot)).cast("int").alias("_s"))
+    tagged = vectors.join(F.broadcast(hot_dims), dim, "left").withColumn("_s", F.coalesce("_s", F.lit(1)))
+    left = tagged.withColumn("_salt", F.pmod(F.xxhash64(*vectors.columns), F.col("_s")).cast("int"))
+    right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+    return left.drop("_s"), right.drop("_s")
+
 
 def sparse_pair_dots(
     vectors: DataFrame,
@@ -27,6 +48,7 @@ def sparse_pair_dots(
     value: str,
     carry: str | None = None,
     queries: DataFrame | None = None,
+    hot: int = HOT_DIMENSION,
 ) -> DataFrame:
     """``a, b, dot, common[, carry_a, carry_b]`` for every ordered pair sharing a dim.
 
@@ -38,23 +60,29 @@ def sparse_pair_dots(
     Without ``queries`` the dot product is symmetric, so only pairs with
     ``a < b`` are joined and summed, and each result is emitted in both
     orders: half the join output and half the aggregation work.
+
+    Dimensions with more than ``hot`` entries are split across tasks by
+    salting (see ``_salted_sides``); the partial sums of a pair from different
+    salts meet in the grouped sum.
     """
-    left_cols = [F.col(item).alias("a"), F.col(dim).alias("d"), F.col(value).alias("va")]
-    right_cols = [F.col(item).alias("b"), F.col(dim).alias("d"), F.col(value).alias("vb")]
+    cols = [item, dim, value] + ([carry] if carry else [])
+    left_side, right_side = _salted_sides(vectors.select(*cols), dim, hot)
+    left_cols = [F.col(item).alias("a"), F.col(dim).alias("d"), F.col(value).alias("va"), "_salt"]
+    right_cols = [F.col(item).alias("b"), F.col(dim).alias("d"), F.col(value).alias("vb"), "_salt"]
     if carry:
         left_cols.append(F.col(carry).alias("ca"))
         right_cols.append(F.col(carry).alias("cb"))
-    left = vectors
     if queries is not None:
-        left = vectors.join(queries.select(item).distinct(), item, "left_semi")
-    left = left.select(*left_cols)
-    right = vectors.select(*right_cols)
+        left_side = left_side.join(queries.select(item).distinct(), item, "left_semi")
+    left = left_side.select(*left_cols)
+    right = right_side.select(*right_cols)
     aggs = [F.sum(F.col("va") * F.col("vb")).alias("dot"), F.count(F.lit(1)).alias("common")]
     if carry:
         aggs += [F.first("ca").alias("carry_a"), F.first("cb").alias("carry_b")]
+    joined = left.join(right, ["d", "_salt"])
     if queries is not None:
-        return left.join(right, "d").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(*aggs)
-    half = left.join(right, "d").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(*aggs)
+        return joined.where(F.col("a") != F.col("b")).groupBy("a", "b").agg(*aggs)
+    half = joined.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(*aggs)
     fields = ["dot", "common"]
     forward = [F.col("a").alias("a"), F.col("b").alias("b"), *[F.col(f).alias(f) for f in fields]]
     backward = [F.col("b").alias("a"), F.col("a").alias("b"), *[F.col(f).alias(f) for f in fields]]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.parse import utc_day
@@ -65,8 +65,12 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pending_status(pending: DataFrame) -> DataFrame:
-    """Per queue (both always present): pending rows and their arrival range."""
+def pending_status(pending: DataFrame, sample: int = 0) -> DataFrame:
+    """Per queue (both always present): pending rows and their arrival range.
+
+    ``sample > 0`` adds ``oldest``, the titles and fields of that many of the
+    oldest pending messages per queue (a bounded top-n, never the whole queue).
+    """
     spark = pending.sparkSession
     names = spark.createDataFrame([(q,) for q in msg.QUEUES], "queue string")
     stats = pending.groupBy("queue").agg(
@@ -74,12 +78,23 @@ def pending_status(pending: DataFrame) -> DataFrame:
         F.min("received_at").alias("oldest_received_at"),
         F.max("received_at").alias("newest_received_at"),
     )
-    return names.join(stats, "queue", "left").select(
+    out = names.join(stats, "queue", "left").select(
         "queue",
         F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"),
         "oldest_received_at",
         "newest_received_at",
     )
+    if sample > 0:
+        order = Window.partitionBy("queue").orderBy(F.col("received_at").asc_nulls_last(), "message_id")
+        first = (
+            pending.withColumn("_r", F.row_number().over(order))
+            .where(F.col("_r") <= sample)
+            .groupBy("queue")
+            .agg(F.sort_array(F.collect_list(F.struct("_r", "title", "fields"))).alias("_s"))
+            .select("queue", F.transform("_s", lambda e: e.dropFields("_r")).alias("oldest"))
+        )
+        out = out.join(first, "queue", "left")
+    return out
 
 
 def queue_status_peek(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,3 +160,23 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.col("pos") == F.col("first_pos"), F.lit(False)).alias("is_header"),
         F.struct("file_name", "block", "pos").alias("ord"),
     )
+
+
+def read_csv_file(spark: SparkSession, path: str, fields: tuple[tuple[str, str], ...]) -> DataFrame:
+    """Typed rows of ';'-separated files under ``path``, with their file order ``ord``.
+
+    The same rules as uploaded lines: line 1 of each file is a header, blank
+    and over-long lines are skipped, number fields are checked.
+    """
+    parsed = parse_lines(read_text_files(spark, path), fields, keep=("file_name", "ord"))
+    return parsed.where(F.col("line_status") == "kept").select("file_name", "ord", *[n for n, _ in fields])
+
+
+def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, ord, id, title, tags`` from catalog CSV files (``id;title;tags``)."""
+    return read_csv_file(spark, path, CATALOG_FIELDS)
+
+
+def read_ratings_file(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, ord, book_id, user_id, rating, status`` from rating CSV files."""
+    return read_csv_file(spark, path, RATING_FIELDS)

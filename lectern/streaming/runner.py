@@ -2,9 +2,12 @@
 
 Each job reads its landing folder with ``readStream`` (files matching the
 table's name), runs ``foreachBatch`` with a checkpoint, and writes every
-micro-batch's output under ``batch_id=<n>`` with overwrite.  A batch replayed
-after a failure rewrites the same folder, so outputs are idempotent, and the
-checkpoint makes a restart resume after the last committed batch.
+micro-batch's output into a fresh attempt folder under ``batch_id=<n>``.  A
+batch whose output was already committed (Spark's ``_SUCCESS`` marker) is not
+written again, readers take exactly one committed attempt per batch, and a
+half-written attempt is ignored, so replays after a failure change nothing and
+nothing is ever deleted.  The checkpoint makes a restart resume after the last
+committed batch.
 
 Aggregating jobs append per-batch partial aggregates and combine them when
 read; no state store grows with the number of keys.
@@ -13,11 +16,12 @@ read; no state store grows with the number of keys.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.sources.store import exists
+from lectern.sources.store import exists, list_names
 from lectern.sources.tables import schema_ddl, typed
 
 
@@ -67,13 +71,30 @@ def run_available(stream: DataFrame, checkpoint: str, batch_fn, name: str | None
         raise query.exception()
 
 
+def _committed_attempts(spark: SparkSession, batch_dir: str) -> list[str]:
+    return [
+        f"{batch_dir}/{name}"
+        for name in list_names(spark, batch_dir)
+        if name.startswith("attempt-") and exists(spark, f"{batch_dir}/{name}/_SUCCESS")
+    ]
+
+
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write one micro-batch's rows idempotently under ``out/batch_id=<n>``."""
-    df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    """Write one micro-batch's rows under ``out/batch_id=<n>``, once."""
+    batch_dir = f"{out}/batch_id={batch_id}"
+    if _committed_attempts(df.sparkSession, batch_dir):
+        return
+    df.write.parquet(f"{batch_dir}/attempt-{uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """All committed micro-batch outputs under ``out`` (empty when none)."""
-    if not exists(spark, out):
+    """One committed attempt of every micro-batch output under ``out`` (empty when none)."""
+    paths = []
+    for name in list_names(spark, out):
+        if name.startswith("batch_id="):
+            attempts = _committed_attempts(spark, f"{out}/{name}")
+            if attempts:
+                paths.append(attempts[0])
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(out).drop("batch_id")
+    return spark.read.schema(schema).parquet(*paths)

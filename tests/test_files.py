@@ -54,3 +54,14 @@ def test_uncommitted_version_is_invisible(spark, scratch_dir):
     assert store.latest(spark, scratch_dir, "thing") is None
     store.commit(spark, vdir, {"source_version": "s"})
     assert store.latest(spark, scratch_dir, "thing").meta["source_version"] == "s"
+
+
+def test_csv_files_on_disk(spark, scratch_dir):
+    from lectern.sources.csv_lines import read_catalog_file
+    from lectern.sources.snapshots import write_csv
+
+    rows = [(i, f"title {i}", "a;b" if i % 2 else "c") for i in range(1, 41)]
+    write_csv(spark.createDataFrame(rows, "id bigint, title string, tags string").repartition(3), f"{scratch_dir}/cat")
+    back = read_catalog_file(spark, f"{scratch_dir}/cat")
+    assert sorted((r.id, r.title, r.tags) for r in back.collect()) == rows
+    assert back.select("ord").distinct().count() == 40

@@ -72,3 +72,14 @@ def test_latency(spark):
     ]
     late = msg.late_messages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(r.message_id, r.latency_seconds, r.redelivered) for r in late] == [("a", 660.0, True)]
+
+
+def test_queue_status_sample(spark):
+    from lectern.plans.messages import pending_status
+
+    decoded = msg.decode_messages(landed(spark)).where("ok")
+    status = {r.queue: r for r in pending_status(decoded, sample=2).collect()}
+    assert status["element"].pending == 3 and status["activities"].pending == 6
+    assert len(status["element"].oldest) == 2
+    empty = {r.queue: r.pending for r in pending_status(decoded.where("queue = 'element'")).collect()}
+    assert empty == {"element": 3, "activities": 0}

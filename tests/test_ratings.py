@@ -118,3 +118,16 @@ def test_padding_equals_full_ranking(spark, n, k, vals, present):
         got.setdefault(row.book_id, []).append((row.rec_id, row.distance))
     want = brute_force(values, k, descending=False, pad=1.0)
     assert got == {b: lst for b, lst in want.items() if lst}
+
+
+def test_salted_join_equals_plain(spark):
+    """Splitting hot users across tasks gives the same pair sums."""
+    from lectern.operators.similarity import sparse_pair_dots
+
+    rows = [(b, u, float((b + 2 * u) % 5 - 1), "read") for b in range(1, 30) for u in range(1, 6) if (b * u) % 3]
+    matrix = rt.rating_matrix(spark.createDataFrame(rows, SCHEMA))
+    plain = sparse_pair_dots(matrix, "book_id", "user_id", "rating", carry="book_norm", hot=10_000)
+    salted = sparse_pair_dots(matrix, "book_id", "user_id", "rating", carry="book_norm", hot=3)
+    got = sorted(((r.a, r.b, round(r.dot, 9), r.common, r.carry_a, r.carry_b) for r in salted.collect()), key=str)
+    want = sorted(((r.a, r.b, round(r.dot, 9), r.common, r.carry_a, r.carry_b) for r in plain.collect()), key=str)
+    assert got == want and len(got) > 0
