@@ -65,6 +65,10 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _by_rank(x, y):
+    return F.when(x["_r"] < y["_r"], -1).when(x["_r"] > y["_r"], 1).otherwise(0)
+
+
 def pending_status(pending: DataFrame, sample: int = 0) -> DataFrame:
     """Per queue (both always present): pending rows and their arrival range.
 
@@ -90,7 +94,7 @@ def pending_status(pending: DataFrame, sample: int = 0) -> DataFrame:
             pending.withColumn("_r", F.row_number().over(order))
             .where(F.col("_r") <= sample)
             .groupBy("queue")
-            .agg(F.sort_array(F.collect_list(F.struct("_r", "title", "fields"))).alias("_s"))
+            .agg(F.array_sort(F.collect_list(F.struct("_r", "title", "fields")), _by_rank).alias("_s"))
             .select("queue", F.transform("_s", lambda e: e.dropFields("_r")).alias("oldest"))
         )
         out = out.join(first, "queue", "left")
