@@ -64,6 +64,11 @@ def sparse_pair_dots(
     Dimensions with more than ``hot`` entries are split across tasks by
     salting (see ``_salted_sides``); the partial sums of a pair from different
     salts meet in the grouped sum.
+
+    Both sides are hash-partitioned on (dim, salt) into the session's shuffle
+    partition count.  The join emits far more rows than it reads, so adaptive
+    coalescing of its small inputs would starve it of tasks; an explicit
+    partition count is kept as set.
     """
     cols = [item, dim, value] + ([carry] if carry else [])
     left_side, right_side = _salted_sides(vectors.select(*cols), dim, hot)
@@ -74,8 +79,9 @@ def sparse_pair_dots(
         right_cols.append(F.col(carry).alias("cb"))
     if queries is not None:
         left_side = left_side.join(queries.select(item).distinct(), item, "left_semi")
-    left = left_side.select(*left_cols)
-    right = right_side.select(*right_cols)
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left_side.select(*left_cols).repartition(parts, "d", "_salt")
+    right = right_side.select(*right_cols).repartition(parts, "d", "_salt")
     aggs = [F.sum(F.col("va") * F.col("vb")).alias("dot"), F.count(F.lit(1)).alias("common")]
     if carry:
         aggs += [F.first("ca").alias("carry_a"), F.first("cb").alias("carry_b")]

@@ -47,11 +47,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
 
     Used where an expensive intermediate feeds several consumers (and a small
-    driver-side aggregate), so it is computed exactly once and survives the
-    loss of executors.
+    driver-side aggregate), so it is computed exactly once, lineage is cut, and
+    the result survives the loss of executors.  Parquet keeps later reads
+    column-pruned.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "stages")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
