@@ -55,7 +55,8 @@ def resolve_cells(ratings: DataFrame, on_conflict: str = "max", order_by: str |
     """One rating per (book_id, user_id) of distinct rated triples.
 
     ``max`` keeps the largest non-null rating; ``last`` keeps the rating at the
-    greatest ``order_by`` position, preferring a real rating to a null; a cell
+    greatest ``order_by`` position, preferring a real rating to a null (and
+    the larger rating among equal positions); a cell
     whose ratings are all null becomes 0.0 either way.  ``error`` raises when
     any cell holds two values, as the strict pivot does.
     """
@@ -65,7 +66,10 @@ def resolve_cells(ratings: DataFrame, on_conflict: str = "max", order_by: str |
     if on_conflict == "last":
         if order_by is None:
             raise ValueError("on_conflict='last' needs an order_by column")
-        rank = F.struct(F.col("rating").isNotNull().alias("real"), F.col(order_by).alias("pos"))
+        # Ties in position fall back to the larger rating, as under ``max``.
+        rank = F.struct(
+            F.col("rating").isNotNull().alias("real"), F.col(order_by).alias("pos"), F.col("rating").alias("value")
+        )
         value = F.max_by("rating", rank)
     else:
         value = F.max("rating")

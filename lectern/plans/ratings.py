@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.operators import catalog as cat
+from lectern.operators import messages as msg
 from lectern.operators import ratings as rt
 from lectern.operators.approx import approx_knn_neighbors as approx_knn
-from lectern.operators.models import KNN_K, knn_neighbors
+from lectern.operators.models import CONTENT_K, KNN_K, content_neighbors, knn_neighbors
 from lectern.operators.similarity import rating_pair_distances as pair_distances
 from lectern.sources import store
-from lectern.sources.tables import read_catalog, read_marks
+from lectern.sources.tables import read_catalog, read_marks, read_messages
 from lectern.sources.workdir import materialize
 
 
@@ -166,9 +168,6 @@ def rating_matrix_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     order; a message is later than every stored mark.  Cells take the rating
     at the latest position (a real rating beats a null), then norms as usual.
     """
-    from lectern.operators import messages as msg
-    from lectern.sources.tables import read_messages
-
     stored = read_marks(spark, data_dir).select(
         "book_id", "user_id", "rating", "status", F.lit(0).cast("bigint").alias("pos")
     )
@@ -177,3 +176,28 @@ def rating_matrix_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
         "book_id", "user_id", "rating", "status", (arrival + F.lit(1)).alias("pos")
     )
     return rt.rating_matrix(stored.unionByName(fresh), on_conflict="last", order_by="pos")
+
+
+def list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each model's lists is real signal rather than padding.
+
+    One row per model (``content``, ``knn``): books with a list, books whose
+    list holds at least one padding entry (score 0 / distance 1), books whose
+    list is nothing but padding, and the mean number of real entries per list.
+    Lists that are only padding are books the model cannot really serve.
+    """
+    content = content_neighbors(cat.clean_catalog(read_catalog(spark, data_dir)), CONTENT_K).select(
+        F.lit("content").alias("model"), "book_id", (F.round("score", 6) > 0).alias("real")
+    )
+    knn = knn_neighbors(rt.rating_matrix(read_marks(spark, data_dir)), KNN_K).select(
+        F.lit("knn").alias("model"), "book_id", (F.round("distance", 6) != 1.0).alias("real")
+    )
+    per_book = content.unionByName(knn).groupBy("model", "book_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("real"), 1)).alias("n_real")
+    )
+    return per_book.groupBy("model").agg(
+        F.count(F.lit(1)).alias("books"),
+        F.count(F.when(F.col("n_real") < F.col("n"), 1)).alias("padded_books"),
+        F.count(F.when(F.col("n_real") == 0, 1)).alias("padding_only_books"),
+        F.avg("n_real").alias("mean_real_entries"),
+    )

@@ -131,3 +131,13 @@ def test_salted_join_equals_plain(spark):
     got = sorted(((r.a, r.b, round(r.dot, 9), r.common, r.carry_a, r.carry_b) for r in salted.collect()), key=str)
     want = sorted(((r.a, r.b, round(r.dot, 9), r.common, r.carry_a, r.carry_b) for r in plain.collect()), key=str)
     assert got == want and len(got) > 0
+
+
+def test_list_coverage_counts_padding(spark, data_root):
+    from lectern.plans.ratings import list_coverage
+
+    rows = {r.model: r for r in list_coverage(spark, f"{data_root}/sf0.001").collect()}
+    assert set(rows) == {"content", "knn"}
+    for r in rows.values():
+        assert 0 <= r.padding_only_books <= r.padded_books <= r.books
+        assert r.mean_real_entries >= 0
