@@ -4,6 +4,7 @@ from lectern.sources import store
 from lectern.sources.csv_lines import read_uploaded_catalog, read_uploaded_ratings, upload_rejects
 from lectern.sources.snapshots import CATALOG_SNAPSHOT, RATINGS_SNAPSHOT, read_snapshot, write_snapshot
 
+# Made-up upload lines for the test, deliberately malformed in places.
 LINES = [
     (1, "d/book_names.csv", 1, "﻿id;title;tags"),
     (2, "d/book_names.csv", 2, '1;"A; B";"x,y"'),

@@ -9,6 +9,7 @@ from lectern.operators import ratings as rt
 from lectern.operators.models import knn_neighbors
 from lectern.operators.similarity import rank_neighbors, rating_pair_distances
 
+# Made-up ratings for the test: repeats, zero, negative, null and NaN values.
 MARKS = [
     (1, 10, 5.0, "read"),
     (1, 10, 5.0, "planned"),

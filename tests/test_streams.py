@@ -16,7 +16,7 @@ T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
 
 def message_rows(start, n):
-    # Made-up queue traffic for the test, in the shape of the sender's messages.
+    # Made-up queue traffic for the test, shaped like catalog and activity updates.
     rows = []
     for i in range(start, start + n):
         ts = {"timestamp": str(1772323200000 + i * 60_000)}

@@ -8,6 +8,7 @@ from lectern.operators import catalog as cat
 from lectern.operators.models import content_neighbors, content_weights
 from lectern.operators.similarity import content_pair_scores
 
+# Made-up catalog rows for the test, including incomplete ones.
 CATALOG = [
     (1, "Alpha", "Fantasy,Magic", 1),
     (2, "Beta", "fantasy, magic", 2),
