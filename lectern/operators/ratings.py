@@ -107,3 +107,13 @@ def rating_matrix(
     cells = resolve_cells(rated, on_conflict, order_by)
     norms = cells.groupBy("book_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("book_norm"))
     return cells.join(norms, "book_id").select("book_id", "user_id", "rating", "book_norm")
+
+
+def pivot_users(matrix: DataFrame, users: list[int]) -> DataFrame:
+    """Wide book x user view for a given, short list of users (absent cells 0.0).
+
+    The model itself stays long; this is for inspecting a handful of users.
+    The user list is explicit, so Spark never has to discover pivot values.
+    """
+    wide = matrix.where(F.col("user_id").isin(users)).groupBy("book_id").pivot("user_id", users).agg(F.first("rating"))
+    return wide.fillna(0.0)

@@ -19,22 +19,30 @@ from pyspark.sql import functions as F
 # that floating-point noise in summation order cannot reorder ties.
 RANK_DECIMALS = 6
 
-# A dimension (user or term) with more entries than this is split across
-# several join tasks.  Hot dimensions number at most (entries / HOT_DIMENSION),
-# which bounds the broadcast list of them.
+# A dimension (user or term) with more entries than the hot threshold is split
+# across several join tasks.  The threshold is HOT_DIMENSION, raised to
+# entries / MAX_HOT_DIMENSIONS on very large inputs, so at most
+# MAX_HOT_DIMENSIONS dimensions are ever hot: that bounds the broadcast list.
 HOT_DIMENSION = 5000
+MAX_HOT_DIMENSIONS = 100_000
 
 
 def _salted_sides(vectors: DataFrame, dim: str, hot: int) -> tuple[DataFrame, DataFrame]:
     """Both join sides with a ``salt`` column that splits hot dimensions.
 
-    A dimension with n > ``hot`` entries gets s = ceil(n / hot) salts: each
-    left row takes one salt by a hash of its row, each right row is repeated
-    under every salt, so the n x n pairs of that dimension are produced by s
-    tasks instead of one.  Other dimensions keep salt 0 and are not repeated.
+    With threshold t = max(``hot``, entries / MAX_HOT_DIMENSIONS), a dimension
+    with n > t entries gets s = ceil(n / t) salts: each left row takes one salt
+    by a hash of its row, each right row is repeated under every salt, so the
+    n x n pairs of that dimension are produced by s tasks instead of one.
+    Other dimensions keep salt 0 and are not repeated.  At most
+    MAX_HOT_DIMENSIONS dimensions exceed t, which bounds the broadcast.
     """
+    entries = vectors.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(hot), F.ceil(entries / F.lit(MAX_HOT_DIMENSIONS)))
     counts = vectors.groupBy(dim).agg(F.count(F.lit(1)).alias("_n"))
-    hot_dims = counts.where(F.col("_n") > hot).select(dim, F.ceil(F.col("_n") / F.lit(hot)).cast("int").alias("_s"))
+    hot_dims = counts.where(F.col("_n") > threshold).select(
+        dim, F.ceil(F.col("_n") / threshold).cast("int").alias("_s")
+    )
     tagged = vectors.join(F.broadcast(hot_dims), dim, "left").withColumn("_s", F.coalesce("_s", F.lit(1)))
     left = tagged.withColumn("_salt", F.pmod(F.xxhash64(*vectors.columns), F.col("_s")).cast("int"))
     right = tagged.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))

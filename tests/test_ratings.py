@@ -142,3 +142,11 @@ def test_list_coverage_counts_padding(spark, data_root):
     for r in rows.values():
         assert 0 <= r.padding_only_books <= r.padded_books <= r.books
         assert r.mean_real_entries >= 0
+
+
+def test_pivot_for_a_few_users(spark):
+    matrix = rt.rating_matrix(spark.createDataFrame(MARKS, SCHEMA))
+    wide = {r.book_id: r for r in rt.pivot_users(matrix, [10, 11]).collect()}
+    assert (wide[1]["10"], wide[1]["11"]) == (5.0, 3.0)
+    assert (wide[2]["10"], wide[2]["11"]) == (10.0, 6.0)
+    assert (wide[6]["10"], wide[6]["11"]) == (-2.0, 0.0)
