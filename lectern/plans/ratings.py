@@ -83,27 +83,19 @@ def book_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: distinct books marked and rated, and the mean of distinct ratings."""
-    rows = read_marks(spark, data_dir).where(F.col("user_id").isNotNull()).distinct()
+    """Per user: distinct books marked and rated, and the mean of distinct ratings.
+
+    Status never matters here, so one distinct on (user, book, real rating)
+    replaces deduplicating whole rows; one grouped pass then gives all three
+    figures (the mean runs over distinct (book, rating) pairs).
+    """
+    marks = read_marks(spark, data_dir).where(F.col("user_id").isNotNull())
     real = F.col("rating").isNotNull() & ~F.isnan("rating") & (F.col("rating") != 0)
-    books = rows.where(F.col("book_id").isNotNull()).groupBy("user_id").agg(F.countDistinct("book_id").alias("n_books"))
-    rated = (
-        rows.where(real & F.col("book_id").isNotNull())
-        .select("user_id", "book_id", "rating")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.countDistinct("book_id").alias("n_rated"), F.avg("rating").alias("avg_rating"))
-    )
-    users = rows.select("user_id").distinct()
-    return (
-        users.join(books, "user_id", "left")
-        .join(rated, "user_id", "left")
-        .select(
-            "user_id",
-            F.coalesce("n_books", F.lit(0)).cast("bigint").alias("n_books"),
-            F.coalesce("n_rated", F.lit(0)).cast("bigint").alias("n_rated"),
-            "avg_rating",
-        )
+    pairs = marks.select("user_id", "book_id", F.when(real, F.col("rating")).alias("real_rating")).distinct()
+    return pairs.groupBy("user_id").agg(
+        F.countDistinct("book_id").alias("n_books"),
+        F.countDistinct(F.when(F.col("real_rating").isNotNull(), F.col("book_id"))).alias("n_rated"),
+        F.avg(F.when(F.col("book_id").isNotNull(), F.col("real_rating"))).alias("avg_rating"),
     )
 
 
