@@ -37,12 +37,6 @@ def _java_class(ranges: list[tuple[int, int]]) -> str:
     return "[" + "".join(parts) + "]"
 
 
-@lru_cache(maxsize=None)
-def digit_class() -> str:
-    """Java regex class of every character with ``str.isdigit()``."""
-    return _java_class(_ranges(str.isdigit))
-
-
 @lru_cache(maxsize=None)
 def space_class() -> str:
     """Java regex class of every character with ``str.isspace()``."""

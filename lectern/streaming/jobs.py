@@ -48,6 +48,11 @@ def message_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     return read_batches(spark, f"{work}/decoded", DECODED_SCHEMA)
 
 
+def ingested_dead_letters(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The dead-letter table written by ``message_ingest_stream`` under ``work_dir``."""
+    return read_batches(spark, f"{work_dir}/dead_letters", LETTERS_SCHEMA)
+
+
 def message_redelivery_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One row per broker message id: earliest delivery's queue and body, delivery count."""
     work = _work(spark, "message_redelivery_dedup", work_dir)

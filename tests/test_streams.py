@@ -103,6 +103,9 @@ def test_drain_peek_and_replay(spark, scratch_dir):
 
 def test_ingest_fills_arrival_time(spark, scratch_dir):
     landing = land(spark, scratch_dir, "a", message_rows(0, 4), MSG_SCHEMA, "queue_messages")
-    out = jobs.message_ingest_stream(spark, landing, work_dir=os.path.join(scratch_dir, "ing"))
+    work = os.path.join(scratch_dir, "ing")
+    out = jobs.message_ingest_stream(spark, landing, work_dir=work)
     assert out.count() == 5
     assert out.where("received_at is null").count() == 0
+    letters = jobs.ingested_dead_letters(spark, work).collect()
+    assert [(r.frame, r.reason) for r in letters] == [("ERROR", "error_frame")]
