@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lectern.sources.workdir import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: the smallest node id reachable from each node.
 
     Only nodes that appear in ``edges`` are returned.  Edges are undirected.
@@ -23,21 +23,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     links = materialize(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = materialize(links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        spread = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.withColumn("old", F.col("label"))
+        spread = offered.withColumn("old", F.lit(None).cast("long")).unionByName(own)
+        spread = spread.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         hop = spread.alias("s").join(spread.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-        jumped = hop.select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
-        )
-        new = materialize(jumped)
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        label = F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
+        new = materialize(hop.select(F.col("s.node").alias("node"), label.alias("label"), (label != F.col("s.old")).alias("moved")))
+        moved = new.agg(F.sum(F.col("moved").cast("long"))).first()[0] or 0
+        labels = new.select("node", "label")
+        if moved == 0:
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def component_groups(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
