@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -13,7 +14,7 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORD = f" ?[{LATIN}]+(?=[{WHITE}.,]|$)"
 CHUNK = re.compile(f"{WORD}|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 IS_WORD = re.compile(f" ?[{LATIN}]+")
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 LONGEST = 48
 PROBES = [" The", "the", " Straße", "été", " an", "Ññ", "x"]
 
@@ -72,7 +73,7 @@ class Encoder:
 
     def _word(self, word: str, adapt) -> bytes:
         spelled = adapt(word).encode().decode("latin-1").translate(self._letters)
-        return np.array([t.id for t in self._model.tokenize(spelled)], self.dtype).tobytes()
+        return array(self.dtype.char, [t.id for t in self._model.tokenize(spelled)]).tobytes()
 
     def _encode(self, chunk: str) -> bytes:
         if self._adapt and IS_WORD.fullmatch(chunk):

@@ -32,7 +32,9 @@ BUFFER = 1 << 20
 
 Pairs = tuple[np.ndarray, np.ndarray]
 FOUND = "doc_id long, hashes binary"
-PACKED = "bucket int, settled boolean, hashes binary, docs binary"
+PACKED = "kind int, bucket int, hashes binary, docs binary"
+PACKED_KINDS = pa.schema({"kind": pa.int32(), "bucket": pa.int32(), "hashes": pa.binary(), "docs": pa.binary()})
+ASK, TELL, FOUND_HERE = range(3)
 
 
 def anchors(words: Words) -> Pairs:
@@ -43,13 +45,31 @@ def anchors(words: Words) -> Pairs:
     return start[on_cover], hashes[on_cover]
 
 
-def pack(hashes: np.ndarray, docs: np.ndarray, buckets: int, earlier: bool) -> Iterator[tuple]:
+def spread(values: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each value."""
+    return (mix(values.view(U64) ^ FACTORS[40]) % U64(buckets)).astype(np.int64)
+
+
+def pack(kind: int, to: np.ndarray, hashes: np.ndarray, docs: np.ndarray, short: bool) -> list[dict]:
+    """A row of ``PACKED`` for each bucket; ``short`` sends only half of each hash."""
+    hashes = hashes.astype(np.uint32) if short else hashes
+    order = np.lexsort((docs, to))
+    to, hashes, docs = to[order], hashes[order], docs[order]
+    cuts = [0, *(np.flatnonzero(np.diff(to)) + 1), len(to)]
+    return [
+        {"kind": kind, "bucket": int(to[a]), "hashes": hashes[a:b].tobytes(), "docs": docs[a:b].tobytes()}
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True)
+        if a < b
+    ]
+
+
+def settle(hashes: np.ndarray, docs: np.ndarray, buckets: int, earlier: bool) -> list[dict]:
     """Rows of ``PACKED`` for one buffer of hashes and their documents.
 
-    Settled rows (bucket -1) name documents whose hash is known to be wanted:
-    with ``earlier``, because the buffer holds a smaller document with the same
-    hash; otherwise because it holds any other.  The smallest document of each
-    hash goes to the hash's bucket, ``settled`` there if it needs no answer.
+    ``FOUND_HERE`` are documents whose hash is known to be wanted: with
+    ``earlier``, because the buffer holds a smaller document with the same hash;
+    otherwise because it holds any other.  The smallest document of each hash
+    goes to the hash's bucket, to ``ASK`` or, if it is settled as well, to ``TELL``.
     """
     order = np.lexsort((docs, hashes))
     hashes, docs = hashes[order], docs[order]
@@ -58,23 +78,15 @@ def pack(hashes: np.ndarray, docs: np.ndarray, buckets: int, earlier: bool) -> I
     hashes, docs = hashes[fresh], docs[fresh]
     first = np.ones(len(hashes), bool)
     first[1:] = hashes[1:] != hashes[:-1]
-    shared = np.zeros(len(hashes), bool)
-    shared[:-1] = first[:-1] & ~first[1:]
-    settled = ~first | (shared & (not earlier))
-    yield from _rows(np.full(settled.sum(), -1), True, hashes[settled], docs[settled])
-    to = (mix(hashes ^ FACTORS[40]) % U64(buckets)).astype(np.int64)
-    for answered in (False, True):
-        sent = first & ((shared & (not earlier)) == answered)
-        yield from _rows(to[sent], answered, hashes[sent], docs[sent])
-
-
-def _rows(to: np.ndarray, settled: bool, hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple]:
-    order = np.lexsort((docs, to))
-    to, hashes, docs = to[order], hashes[order], docs[order]
-    cuts = np.flatnonzero(np.diff(to)) + 1
-    for a, b in zip([0, *cuts], [*cuts, len(to)], strict=True):
-        if a < b:
-            yield int(to[a]), settled, hashes[a:b].tobytes(), docs[a:b].tobytes()
+    known = np.zeros(len(hashes), bool)
+    if not earlier:
+        known[:-1] = first[:-1] & ~first[1:]
+    here, ask, tell = ~first | known, first & ~known, first & known
+    return [
+        *pack(FOUND_HERE, spread(docs[here], buckets), hashes[here], docs[here], not earlier),
+        *pack(ASK, spread(hashes[ask], buckets), hashes[ask], docs[ask], not earlier),
+        *pack(TELL, spread(hashes[tell], buckets), hashes[tell], docs[tell], not earlier),
+    ]
 
 
 def by_document(hashes: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
@@ -90,20 +102,20 @@ def _match(docs: DataFrame, find: Callable[[pa.RecordBatch], Pairs], earlier: bo
     """``FOUND``: per document, its hashes that another (or with ``earlier``, a smaller) document has.
 
     ``find`` gives the hashes in a batch and the id of each one's document.
+    Without ``earlier`` only half of each hash travels.  Together with the
+    bucket that tells nearly all apart, and the few that it doesn't only add
+    windows for the exact second pass to compare.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kind_of = U64 if earlier else np.uint32
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Pairs] = []
 
         def flush() -> pa.RecordBatch:
-            rows = list(pack(*(np.concatenate(x) for x in zip(*held, strict=True)), buckets, earlier))
+            rows = settle(*(np.concatenate(x) for x in zip(*held, strict=True)), buckets, earlier)
             held.clear()
-            kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
-            columns = zip(*rows, strict=True) if rows else [()] * 4
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["bucket", "settled", "hashes", "docs"]
-            )
+            return pa.RecordBatch.from_pylist(rows, PACKED_KINDS)
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -113,40 +125,43 @@ def _match(docs: DataFrame, find: Callable[[pa.RecordBatch], Pairs], earlier: bo
         if held:
             yield flush()
 
-    def answer(table: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(x, U64) for x in table["hashes"].to_pylist()]
-        docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
-        done = np.repeat(table["settled"].to_numpy(), [len(x) for x in hashes])
-        hashes = np.concatenate(hashes)
-        order = np.lexsort((docs, hashes))
-        hashes, docs, done = hashes[order], docs[order], done[order]
-        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        sizes = np.diff([*first, len(hashes)])
-        if earlier:
-            wanted = docs > np.repeat(docs[first], sizes)
-        else:
-            several = (docs[first] != docs[first + sizes - 1]) | np.logical_or.reduceat(done, first)
-            wanted = np.repeat(several, sizes) & ~done
-        return pa.Table.from_batches([by_document(hashes[wanted], docs[wanted])])
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for h, d in zip(batch["hashes"].to_pylist(), batch["docs"].to_pylist(), strict=True):
-                yield by_document(np.frombuffer(h, U64), np.frombuffer(d, np.int64))
+    def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lists = table["hashes"].to_pylist()
+        kind = np.repeat(table["kind"].to_numpy(), [len(x) // np.dtype(kind_of).itemsize for x in lists])
+        return kind, np.frombuffer(b"".join(lists), kind_of), np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
 
-    sent = materialize(docs.mapInArrow(send, PACKED))
-    known = sent.where("bucket < 0").select("hashes", "docs").mapInArrow(unpack, FOUND)
-    asked = sent.where("bucket >= 0").groupBy("bucket").applyInArrow(answer, FOUND)
-    return known.unionByName(asked).groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
-
-
-def _listed(part: pa.RecordBatch, words: Words, start: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def answer(table: pa.Table) -> pa.Table:
+        kind, hashes, docs = unpack(table)
+        order = np.lexsort((docs, hashes, kind == FOUND_HERE))
+        kind, hashes, docs = kind[order], hashes[order], docs[order]
+        wanted, n = kind == FOUND_HERE, np.count_nonzero(kind != FOUND_HERE)
+        if n:
+            first = np.flatnonzero(np.concatenate([[True], hashes[1:n] != hashes[: n - 1]]))
+            sizes = np.diff([*first, n])
+            if earlier:
+                wanted[:n] = docs[:n] > np.repeat(docs[first], sizes)
+            else:
+                several = (docs[first] != docs[first + sizes - 1]) | np.logical_or.reduceat(kind[:n] == TELL, first)
+                wanted[:n] = np.repeat(several, sizes) & (kind[:n] == ASK)
+        hashes, docs = hashes[wanted], docs[wanted]
+        return pa.Table.from_pylist(pack(FOUND_HERE, spread(docs, buckets), hashes, docs, False), PACKED_KINDS)
+
+    def gather(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([by_document(*unpack(table)[1:])])
+
+    answered = docs.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(answer, PACKED)
+    # Stored, so that the space of the large shuffles before can be reused.
+    return materialize(answered.groupBy("bucket").applyInArrow(gather, FOUND))
+
+
+def _listed(part: pa.RecordBatch, words: Words, start: np.ndarray, hashes: np.ndarray, kind: type = U64) -> np.ndarray:
     """The entries of ``start`` whose hash is listed for their own document in the column ``hashes``."""
+    hashes = hashes.astype(kind)
     cuts, found = np.searchsorted(start, words.first), [np.zeros(0, np.int64)]
-    for i, lists in enumerate(part["hashes"].to_pylist()):
-        if lists:
+    for i, listed in enumerate(part["hashes"].to_pylist()):
+        if listed:
             own = slice(cuts[i], cuts[i + 1])
-            found.append(start[own][np.isin(hashes[own], np.frombuffer(b"".join(lists), U64))])
+            found.append(start[own][np.isin(hashes[own], np.frombuffer(listed, kind))])
     return np.concatenate(found)
 
 
@@ -164,7 +179,7 @@ def _windows_around(part: pa.RecordBatch) -> Pairs:
     """Whole windows that contain an anchor listed for their document."""
     words = Words(part["text"])
     near = np.zeros(len(words.hashes) + PERIOD, bool)
-    shared = _listed(part, words, *anchors(words))
+    shared = _listed(part, words, *anchors(words), np.uint32)
     for shift in range(PERIOD):
         near[np.maximum(shared - shift, 0)] = True
     start, hashes = words.runs(WINDOW)
