@@ -101,12 +101,11 @@ class _Plan:
         while length := self.longest(self.capacity):
             room = min((f for f, x in self.open.items() if f >= length and x), default=None)
             if room is None:
-                self.open[self.capacity].append((self.sequences, int(self.left[length])))
-                self.sequences += int(self.left[length])
-                room = self.capacity
+                room, new = self.capacity, -(-int(self.left[length]) // (self.capacity // length))
+                self.open[room].append((self.sequences, new))
+                self.sequences += new
             first, n = self.open[room].pop()
             used = min(n, int(self.left[length]))
-            # Sequences opened here in advance may end up unused; they are the last ones of their run.
             self.put(length, first, used, self.capacity - room)
             self.open[room - length].append((first, used))
             if used < n:

@@ -102,7 +102,9 @@ def best_threshold(scored: DataFrame) -> DataFrame:
     def right(s: Column) -> Column:
         above = total("allow", lambda t: t["step"] >= s["step"]) / F.greatest(total("allow", lambda t: F.lit(True)), F.lit(1.0))
         below = total("block", lambda t: t["step"] < s["step"]) / F.greatest(total("block", lambda t: F.lit(True)), F.lit(1.0))
-        return F.struct((above + below).alias("right"), (s["step"] / STEPS).alias("threshold"))
+        lower = F.array_max(F.transform(F.filter("steps", lambda t: t["step"] < s["step"]), lambda t: t["step"] + 1))
+        # Halfway between the scores on either side.
+        return F.struct((above + below).alias("right"), ((s["step"] + F.coalesce(lower, s["step"])) / (2 * STEPS)).alias("threshold"))
 
     best = F.array_max(F.transform("steps", right))
     return listed.select(F.coalesce(best["threshold"], F.lit(0.0)).alias("threshold"))
