@@ -65,11 +65,9 @@ def utc_day(ts: Column) -> Column:
 
 
 def epoch_ms_to_timestamp(text: Column) -> Column:
-    """Timestamp from whole epoch milliseconds written as text, else null."""
-    return F.when(
-        text.rlike(EPOCH_MS_PATTERN),
-        F.timestamp_millis(text.try_cast("bigint")),
-    )
+    """Timestamp from whole epoch milliseconds written as text; null if it's none or outside the years 1 to 9999."""
+    millis = F.when(text.rlike(EPOCH_MS_PATTERN), text.try_cast("bigint"))
+    return F.timestamp_millis(F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), millis))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -28,8 +28,8 @@ NULL_TOKENS = (
 
 # One field: a quoted part (text after its closing quote up to ';' stays in the
 # field), else a run of non-';'.
-FIELD_PATTERN = r'(?<=^|;)("(?:[^"]|"")*"[^;]*|[^;]*)'
-QUOTED_PATTERN = r'^"((?:[^"]|"")*)"([^;]*)$'
+FIELD_PATTERN = r'(?<=^|;)("[^"]*+(?:""[^"]*+)*"[^;]*|[^;]*)'
+QUOTED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*)"([^;]*)$'
 CSV_INT_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
 CSV_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 

@@ -25,18 +25,23 @@ from lectern.sources.store import exists, list_names
 from lectern.sources.tables import schema_ddl, typed
 
 
+def landed_path(folder: str, table: str, glob: str | None) -> str:
+    """Matches single files as well as folders of part files."""
+    return f"{folder}/{glob or f'{table}*.parquet'}"
+
+
 def landing_stream(
     spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Streaming read of the Parquet files of ``table`` landing in ``folder``.
+    """Streaming read of the Parquet files, and folders of part files, of ``table`` landing in ``folder``.
 
     Adds ``landed_file`` and ``landed_row``, which identify a landed row for
     good (a redelivered copy is another row).
     """
-    reader = spark.readStream.schema(schema_ddl(table)).option("pathGlobFilter", glob or f"{table}*.parquet")
+    reader = spark.readStream.schema(schema_ddl(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.parquet(folder)
+    raw = reader.parquet(landed_path(folder, table, glob))
     return typed(raw, table).select(
         "*",
         F.col("_metadata.file_path").alias("landed_file"),
@@ -46,7 +51,7 @@ def landing_stream(
 
 def read_landed(spark: SparkSession, folder: str, table: str, glob: str | None = None) -> DataFrame:
     """Batch read of the same landed files a ``landing_stream`` takes in."""
-    raw = spark.read.schema(schema_ddl(table)).option("pathGlobFilter", glob or f"{table}*.parquet").parquet(folder)
+    raw = spark.read.schema(schema_ddl(table)).parquet(landed_path(folder, table, glob))
     return typed(raw, table).select(
         "*",
         F.col("_metadata.file_path").alias("landed_file"),
