@@ -59,7 +59,7 @@ def null_if_token(field: Column) -> Column:
     return F.when(~(field.isin(*NULL_TOKENS) | (field == "")), field)
 
 
-def _typed(field: Column, kind: str) -> Column:
+def typed_field(field: Column, kind: str) -> Column:
     if kind == "int":
         return F.when(field.rlike(CSV_INT_PATTERN), F.regexp_replace(field, r"\.0$", "").try_cast("bigint"))
     if kind == "decimal":
@@ -88,7 +88,7 @@ def parse_lines(lines: DataFrame, fields: tuple[tuple[str, str], ...], keep: tup
     bad = F.lit(False)
     for i, (name, kind) in enumerate(fields):
         text = F.try_element_at(F.col("_f"), F.lit(i + 1))
-        typed = _typed(text, kind)
+        typed = typed_field(text, kind)
         values.append(typed.alias(name))
         if kind != "text":
             bad = bad | (text.isNotNull() & typed.isNull())

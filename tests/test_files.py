@@ -66,3 +66,14 @@ def test_csv_files_on_disk(spark, scratch_dir):
     back = read_catalog_file(spark, f"{scratch_dir}/cat")
     assert sorted((r.id, r.title, r.tags) for r in back.collect()) == rows
     assert back.select("ord").distinct().count() == 40
+
+
+def test_snapshots_keep_line_breaks_and_plain_decimals(spark, scratch_dir):
+    texts = [(1, "a\nb", "x\r\ny"), (2, 'say "hi"; then\n', "\\"), (3, "long " * 25_000 + '\n"', "é"), (None, None, None)]
+    v = write_snapshot(spark.createDataFrame(texts, "id bigint, title string, tags string"), scratch_dir, CATALOG_SNAPSHOT)
+    assert sorted(map(tuple, read_snapshot(spark, v, CATALOG_SNAPSHOT).collect()), key=str) == sorted(texts, key=str)
+    numbers = [0.0005, -0.00012345, 12345678.0, -1.5e20, 123456789.125, 7.0, 0.5, 1e-10, 1.7976931348623157e308]
+    marks = [(i, i, x, "read") for i, x in enumerate(numbers)]
+    v = write_snapshot(spark.createDataFrame(marks, "book_id bigint, user_id bigint, rating double, status string"), scratch_dir, RATINGS_SNAPSHOT)
+    assert sorted(map(tuple, read_snapshot(spark, v, RATINGS_SNAPSHOT).collect())) == marks
+    assert "E" not in "".join(r.value for r in spark.read.text(f"{v.path}/data").collect())
