@@ -103,5 +103,10 @@ def duplicate_books_by_tags(clean: DataFrame) -> DataFrame:
 
 
 def book_terms(clean: DataFrame) -> DataFrame:
-    """Exploded ``id, term`` occurrences of a cleaned catalog (helper for counts)."""
-    return clean.select("id", F.explode(ngrams(tokens(F.col("tags")))).alias("term"))
+    """Exploded ``id, term`` occurrences of a cleaned catalog (helper for counts).
+
+    The words leave through a one-row ``inline`` generator: without it, Spark
+    would tokenise the whole tag string again for every n-gram.
+    """
+    words = clean.select("id", F.inline(F.array(F.struct(tokens(F.col("tags")).alias("words")))))
+    return words.select("id", F.explode(ngrams(F.col("words"))).alias("term"))

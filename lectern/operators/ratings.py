@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lectern.functions.parse import nan_to_null
 
 CONFLICT_POLICIES = ("max", "last", "error")
+NORM_COPIES = 16
 
 
 def filter_rated(marks: DataFrame) -> DataFrame:
@@ -95,8 +96,8 @@ def rating_matrix(
     Rated marks without status are deduplicated, null keys dropped and each
     cell resolved by ``on_conflict``.  ``book_norm`` is the L2 norm of the
     book's whole rating vector: a partial aggregate per book, joined back on
-    ``book_id``.  A very popular book is one key on the large side of that
-    join, which adaptive execution splits; the norm side has one row per book.
+    ``book_id``.  Each book's cells are spread over NORM_COPIES keys, and its norm
+    is repeated for each, so that no task gets a very popular book alone.
     """
     cols = ["book_id", "user_id", "rating"] + ([order_by] if order_by else [])
     rated = filter_rated(marks).select(*cols)
@@ -106,7 +107,9 @@ def rating_matrix(
         rated = rated.distinct()
     cells = resolve_cells(rated, on_conflict, order_by)
     norms = cells.groupBy("book_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("book_norm"))
-    return cells.join(norms, "book_id").select("book_id", "user_id", "rating", "book_norm")
+    spread = cells.withColumn("copy", F.pmod(F.xxhash64("user_id"), F.lit(NORM_COPIES)))
+    copies = norms.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(NORM_COPIES - 1)).cast("array<bigint>")))
+    return spread.join(copies, ["book_id", "copy"]).select("book_id", "user_id", "rating", "book_norm")
 
 
 def pivot_users(matrix: DataFrame, users: list[int]) -> DataFrame:
