@@ -8,10 +8,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.similarity import content_pair_scores, rank_neighbors, rating_pair_distances
+from lectern.operators.similarity import RANK_DECIMALS, content_pair_scores, rank_neighbors, rating_pair_distances
 from lectern.operators.text import book_count, tag_terms, term_document_frequency, tfidf_weights
 from lectern.sources.workdir import materialize
 
@@ -48,13 +48,17 @@ def knn_neighbors(
 ) -> DataFrame:
     """``book_id, rank, rec_id, distance``: each book's ``k`` nearest other books.
 
-    The matrix and the pair distances are materialised once: the pairs feed
-    the ranking and the count of pairs farther than distance 1 that sizes the
-    pad pool, the matrix feeds the pairs and the list of books.  Pass
+    Of the pair distances, only each book's ``k`` nearest and the few beyond
+    distance 1 are stored: the first feed the ranking, the others size the pad
+    pool.  The matrix feeds the pairs and the list of books.  Pass
     ``materialized=True`` when ``matrix`` is already stored.
     """
     if not materialized:
         matrix = materialize(matrix)
-    pairs = materialize(rating_pair_distances(matrix, queries=queries).select("book_id", "rec_id", "distance"))
+    rounded = F.round("distance", RANK_DECIMALS)
+    order = Window.partitionBy("book_id").orderBy(rounded, "rec_id")
+    pairs = rating_pair_distances(matrix, queries=queries).select("book_id", "rec_id", "distance")
+    ranked = pairs.withColumn("place", F.row_number().over(order))
+    pairs = materialize(ranked.where((F.col("place") <= k) | (rounded > 1)).drop("place"))
     books = matrix.select("book_id").distinct()
     return rank_neighbors(pairs, books, k, "distance", descending=False, pad_value=1.0, queries=queries)
