@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from lectern.functions.parse import utc_day
 from lectern.operators import messages as msg
-from lectern.sources.tables import read_messages
+from lectern.sources.tables import MESSAGES, read_messages
+from lectern.streaming.runner import landing_folder, read_batches, read_landed
 
 PERCENTILE_ACCURACY = 10_000
 
+# Folders in which a drain's work folder lists the landed rows it took.
+DRAINED = "drained"
+DISCARDED = "discarded"
+
 
 def decoded(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return msg.decode_messages(read_messages(spark, data_dir), keep)
@@ -101,6 +106,29 @@ def pending_status(pending: DataFrame, sample: int = 0) -> DataFrame:
     return out
 
 
-def queue_status_peek(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many decoded messages wait in each queue; reading changes nothing."""
-    return pending_status(decoded(spark, data_dir).where(F.col("ok")))
+def _taken(spark: SparkSession, folder: str) -> DataFrame:
+    return read_batches(spark, folder, "landed_file string, landed_row bigint")
+
+
+def discarded_rows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Landed rows (file, row) that were discarded unmerged."""
+    return _taken(spark, f"{work_dir}/{DISCARDED}")
+
+
+def waiting_rows(spark: SparkSession, data_dir: str, work_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded messages that no drain or discard recorded in ``work_dir`` has taken."""
+    landed = read_landed(spark, landing_folder(data_dir), MESSAGES)
+    decoded_rows = msg.decode_messages(landed, ("landed_file", "landed_row", *keep)).where(F.col("ok"))
+    taken = _taken(spark, f"{work_dir}/{DRAINED}").unionByName(discarded_rows(spark, work_dir))
+    return decoded_rows.join(taken, ["landed_file", "landed_row"], "left_anti")
+
+
+def queue_status_peek(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How many decoded messages wait in each queue; reading changes nothing.
+
+    ``work_dir`` is the folder in which drains and discards record what they
+    took; without it, none has run and every message waits.
+    """
+    if work_dir is None:
+        return pending_status(decoded(spark, data_dir).where(F.col("ok")))
+    return pending_status(waiting_rows(spark, data_dir, work_dir))

@@ -16,6 +16,7 @@ import json
 import re
 import time
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,23 +85,21 @@ def default_store(spark: SparkSession, data_dir: str) -> str:
 
 def versions(spark: SparkSession, root: str, name: str) -> list[Version]:
     """Committed versions of ``name``, oldest first."""
+    return list(_newest_first(spark, root, name))[::-1]
+
+
+def _newest_first(spark: SparkSession, root: str, name: str) -> Iterator[Version]:
+    """Opens each version's files only when it is asked for."""
     base = f"{root.rstrip('/')}/{name}"
-    out = []
-    for entry in list_names(spark, base):
+    for entry in reversed(list_names(spark, base)):
         m = _VERSION_RE.match(entry)
-        if not m:
-            continue
         vdir = f"{base}/{entry}"
-        if not exists(spark, f"{vdir}/{COMMIT_MARKER}"):
-            continue
-        meta = json.loads(read_text(spark, f"{vdir}/{META_FILE}"))
-        out.append(Version(vdir, int(m.group(1)), meta))
-    return sorted(out, key=lambda v: (v.seq, v.path))
+        if m and exists(spark, f"{vdir}/{COMMIT_MARKER}"):
+            yield Version(vdir, int(m.group(1)), json.loads(read_text(spark, f"{vdir}/{META_FILE}")))
 
 
 def latest(spark: SparkSession, root: str, name: str) -> Version | None:
-    found = versions(spark, root, name)
-    return found[-1] if found else None
+    return next(_newest_first(spark, root, name), None)
 
 
 def new_version(spark: SparkSession, root: str, name: str) -> tuple[str, int]:

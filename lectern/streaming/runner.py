@@ -84,12 +84,14 @@ def _committed_attempts(spark: SparkSession, batch_dir: str) -> list[str]:
     ]
 
 
-def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``out/batch_id=<n>``, once."""
+def write_batch(df: DataFrame, out: str, batch_id: int) -> str:
+    """Write one micro-batch's rows under ``out/batch_id=<n>``, once; returns the folder that holds them."""
     batch_dir = f"{out}/batch_id={batch_id}"
-    if _committed_attempts(df.sparkSession, batch_dir):
-        return
-    df.write.parquet(f"{batch_dir}/attempt-{uuid.uuid4().hex}")
+    for written in _committed_attempts(df.sparkSession, batch_dir):
+        return written
+    path = f"{batch_dir}/attempt-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
 
 
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:

@@ -144,6 +144,6 @@ def test_ingest_stream_equals_decoded_rows(spark, data_root, scratch_dir):
 def test_refresh_then_peek_after_drain(spark, data_root, scratch_dir):
     d = data(data_root)
     work = os.path.join(scratch_dir, "drain")
-    assert sum(r.pending for r in maintenance.pending_after_drain(spark, d, work).collect()) > 0
+    assert sum(r.pending for r in messages.queue_status_peek(spark, d, work).collect()) > 0
     maintenance.message_drain_restart(spark, d, work_dir=work)
-    assert sum(r.pending for r in maintenance.pending_after_drain(spark, d, work).collect()) == 0
+    assert sum(r.pending for r in messages.queue_status_peek(spark, d, work).collect()) == 0

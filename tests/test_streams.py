@@ -6,7 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from lectern.operators import messages as msg
+from lectern.operators.merge import append_distinct
 from lectern.plans import maintenance as mt
+from lectern.plans.messages import queue_status_peek
 from lectern.streaming import jobs
 
 MSG_SCHEMA = "message_id string, queue string, frame string, headers map<string,string>, body string, received_at timestamp"
@@ -85,10 +87,10 @@ def test_drain_peek_and_replay(spark, scratch_dir):
     landing = base_tables(spark, scratch_dir)
     land(spark, scratch_dir, "a", message_rows(0, 6), MSG_SCHEMA, "queue_messages")
     work = os.path.join(scratch_dir, "drain")
-    before = {r.queue: r.pending for r in mt.pending_after_drain(spark, landing, work).collect()}
+    before = {r.queue: r.pending for r in queue_status_peek(spark, landing, work).collect()}
     assert before == {"element": 3, "activities": 4}
     first = {r.table_name: r.row_count for r in mt.message_drain_restart(spark, landing, work_dir=work).collect()}
-    assert {r.queue: r.pending for r in mt.pending_after_drain(spark, landing, work).collect()} == {"element": 0, "activities": 0}
+    assert {r.queue: r.pending for r in queue_status_peek(spark, landing, work).collect()} == {"element": 0, "activities": 0}
     again = {r.table_name: r.row_count for r in mt.message_drain_restart(spark, landing, work_dir=work).collect()}
     assert first == again
     land(spark, scratch_dir, "b", message_rows(6, 4), MSG_SCHEMA, "queue_messages")
@@ -101,6 +103,58 @@ def test_drain_peek_and_replay(spark, scratch_dir):
     assert later == {"catalog": want_cat, "ratings": want_marks}
 
 
+def table_sizes(df):
+    return {r.table_name: r.row_count for r in df.collect()}
+
+
+def test_new_checkpoint_merges_into_an_old_store(spark, scratch_dir):
+    landing = base_tables(spark, scratch_dir)
+    tables = os.path.join(scratch_dir, "tables")
+    land(spark, scratch_dir, "a", message_rows(0, 6), MSG_SCHEMA, "queue_messages")
+    mt.message_drain_restart(spark, landing, os.path.join(scratch_dir, "first"), tables)
+    land(spark, scratch_dir, "b", message_rows(6, 8), MSG_SCHEMA, "queue_messages")
+    reused = mt.message_drain_restart(spark, landing, os.path.join(scratch_dir, "second"), tables)
+    fresh = mt.message_drain_restart(spark, landing, os.path.join(scratch_dir, "third"))
+    assert table_sizes(reused) == table_sizes(fresh)
+
+
+def test_merge_into_a_replaced_catalog(spark, scratch_dir):
+    landing = base_tables(spark, scratch_dir)
+    tables = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(message_rows(0, 6), MSG_SCHEMA).write.parquet(os.path.join(landing, "queue_messages.parquet"))
+    mt.catalog_message_merge(spark, landing, tables)
+    # The second catalog holds a row that messages brought before, and drops it again later.
+    for rows in ([(900, "New", "x", 1), (101, "book1", "foo,bar1", 2)], [(901, "Newer", "y", 1)]):
+        spark.createDataFrame(rows, CAT_SCHEMA).write.mode("overwrite").parquet(os.path.join(landing, "book_catalog.parquet"))
+        merged = sorted(map(tuple, mt.catalog_message_merge(spark, landing, tables).collect()))
+        assert merged == sorted(map(tuple, mt.catalog_message_merge(spark, landing).collect()))
+        assert rows[0][:3] in merged and (100, "Old", "foo") not in merged
+
+
+def test_discarded_messages_are_never_merged(spark, scratch_dir):
+    landing = base_tables(spark, scratch_dir)
+    work = os.path.join(scratch_dir, "queues")
+    land(spark, scratch_dir, "a", message_rows(0, 6), MSG_SCHEMA, "queue_messages")
+
+    def report(clean_up):
+        return sorted(map(tuple, mt.queue_report_discard(spark, landing, work, clean_up).collect()))
+
+    assert report("True") == [("activities", 4, 4), ("element", 3, 3)]
+    assert report("true") == [("activities", 4, 0), ("element", 3, 0)]
+    assert report("true") == [("activities", 0, 0), ("element", 0, 0)]
+    assert table_sizes(mt.message_drain_restart(spark, landing, work)) == {"catalog": 2, "ratings": 1}
+
+
+def test_small_merge_leaves_the_stored_table_in_place(spark, scratch_dir):
+    stored, new = os.path.join(scratch_dir, "stored"), os.path.join(scratch_dir, "new")
+    spark.range(200_000).selectExpr("id", "string(id) title", "cast(null as string) tags").write.parquet(stored)
+    spark.range(199_999, 200_002).selectExpr("id", "string(id) title", "cast(null as string) tags").write.parquet(new)
+    merged = append_distinct(spark.read.parquet(stored), spark.read.parquet(new), ("id", "title", "tags"), None, True)
+    assert merged.count() == 200_002
+    reduced = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in reduced and "LeftSemi" in reduced
+
+
 def test_ingest_fills_arrival_time(spark, scratch_dir):
     landing = land(spark, scratch_dir, "a", message_rows(0, 4), MSG_SCHEMA, "queue_messages")
     work = os.path.join(scratch_dir, "ing")
