@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.operators import catalog as cat
@@ -10,7 +10,8 @@ from lectern.operators import messages as msg
 from lectern.operators import ratings as rt
 from lectern.operators.approx import approx_knn_neighbors as approx_knn
 from lectern.operators.models import CONTENT_K, KNN_K, content_neighbors, knn_neighbors
-from lectern.operators.similarity import rating_pair_distances as pair_distances
+from lectern.operators.similarity import RANK_DECIMALS, rating_pair_distances as pair_distances
+from lectern.operators.text import tag_terms
 from lectern.sources import store
 from lectern.sources.tables import read_catalog, read_marks, read_messages
 from lectern.sources.workdir import materialize
@@ -170,6 +171,79 @@ def rating_matrix_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.rating_matrix(stored.unionByName(fresh), on_conflict="last", order_by="pos")
 
 
+def tag_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag term: books, rated books, readers, ratings and their mean.
+
+    Counts and means come from one row per book.  Only readers need single
+    ratings, and only for terms of two or more rated books: a single book has as
+    many readers as ratings.
+    """
+    terms = materialize(tag_terms(cat.clean_catalog(read_catalog(spark, data_dir))).select("id", "term"))
+    rated = rt.rating_matrix(read_marks(spark, data_dir)).where(F.col("rating") != 0)
+    rated = materialize(rated.select(F.col("book_id").alias("id"), "user_id", "rating"))
+    per_book = rated.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    per_term = materialize(
+        terms.join(per_book, "id", "left").groupBy("term").agg(
+            F.count(F.lit(1)).alias("books"),
+            F.count("n").alias("rated_books"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"),
+            (F.sum("total") / F.sum("n")).alias("avg_rating"),
+        )
+    )
+    shared = terms.join(per_term.where(F.col("rated_books") > 1).select("term"), "term", "left_semi")
+    readers = shared.join(rated.select("id", "user_id"), "id").groupBy("term").agg(F.countDistinct("user_id").alias("readers"))
+    return per_term.join(readers, "term", "left").select(
+        "term", "books", "rated_books", F.coalesce("readers", "ratings").alias("readers"), "ratings", "avg_rating"
+    )
+
+
+def user_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per user, the ``n`` unmarked books that lie nearest to the books the user rated."""
+    marks = read_marks(spark, data_dir)
+    matrix = materialize(rt.rating_matrix(marks))
+    lists = knn_neighbors(matrix, KNN_K, materialized=True).select("book_id", "rec_id", "distance")
+    liked = matrix.where(F.col("rating") > 0).select("user_id", "book_id", "rating")
+    scored = liked.join(lists, "book_id").groupBy("user_id", "rec_id").agg(
+        F.sum(F.col("rating") * (1 - F.col("distance"))).alias("score"), F.count(F.lit(1)).cast("int").alias("because_of")
+    )
+    unmarked = scored.join(marks.select("user_id", F.col("book_id").alias("rec_id")), ["user_id", "rec_id"], "left_anti")
+    key = F.round("score", RANK_DECIMALS)
+    order = Window.partitionBy("user_id").orderBy(key.desc(), "rec_id")
+    ranked = unmarked.where(key > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "rec_id", "score", "because_of")
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early each model lists the books that users went on to rate, by best rank."""
+    marks = read_marks(spark, data_dir)
+    matrix = materialize(rt.rating_matrix(marks))
+    liked = matrix.where(F.col("rating") > 0).select("user_id", F.col("book_id").alias("liked"))
+    later = msg.rating_rows(msg.decode_messages(read_messages(spark, data_dir))).where(F.col("rating") > 0)
+    pairs = materialize(
+        later.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+        .select("user_id", "book_id")
+        .distinct()
+        .join(liked, "user_id", "left_semi")
+        .join(marks, ["user_id", "book_id"], "left_anti")
+    )
+    content = content_neighbors(cat.clean_catalog(read_catalog(spark, data_dir)), CONTENT_K)
+    knn = knn_neighbors(matrix, KNN_K, materialized=True)
+    lists = [
+        df.select(F.lit(model).alias("model"), F.col("book_id").alias("liked"), F.col("rec_id").alias("book_id"), "rank")
+        for model, df in (("content", content), ("knn", knn))
+    ]
+    best = (
+        pairs.join(lists[0].unionByName(lists[1]), "book_id")
+        .join(liked, ["user_id", "liked"], "left_semi")
+        .groupBy("model", "user_id", "book_id")
+        .agg(F.min("rank").alias("rank"))
+    )
+    so_far = Window.partitionBy("model").orderBy("rank")
+    total = pairs.select(F.count(F.lit(1))).scalar()
+    hits = best.groupBy("model", "rank").agg(F.count(F.lit(1)).alias("hits")).withColumn("pairs", total)
+    return hits.withColumn("hit_rate", F.sum("hits").over(so_far) / F.col("pairs"))
+
+
 def list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each model's lists is real signal rather than padding.
 

@@ -15,6 +15,7 @@ MARKS = "shelf_marks"
 MESSAGES = "queue_messages"
 REQUESTS = "rec_requests"
 UPLOADS = "upload_lines"
+CALLS = "maintenance_calls"
 
 _COLUMNS = {
     CATALOG: [("id", "bigint"), ("title", "string"), ("tags", "string"), ("line_no", "bigint")],
@@ -35,6 +36,14 @@ _COLUMNS = {
         ("requested_at", "timestamp"),
     ],
     UPLOADS: [("line_id", "bigint"), ("file_name", "string"), ("line_no", "int"), ("text", "string")],
+    CALLS: [
+        ("call_id", "bigint"),
+        ("route", "string"),
+        ("clean_up", "string"),
+        ("called_at", "timestamp"),
+        ("finished_at", "timestamp"),
+        ("outcome", "string"),
+    ],
 }
 
 
@@ -73,3 +82,7 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, UPLOADS)
+
+
+def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CALLS)
