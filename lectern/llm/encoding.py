@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import cache
 
 import numpy as np
 
@@ -14,7 +15,7 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORD = f" ?[{LATIN}]+(?=[{WHITE}.,]|$)"
 CHUNK = re.compile(f"{WORD}|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 IS_WORD = re.compile(f" ?[{LATIN}]+")
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 LONGEST = 48
 PROBES = [" The", "the", " Straße", "été", " an", "Ññ", "x"]
 
@@ -84,3 +85,9 @@ class Encoder:
         """Ids of ``text``, as small unsigned integers; null gives none."""
         ids = b"".join(map(self._known.__getitem__, CHUNK.findall(text or "")))
         return np.frombuffer(ids, self.dtype)
+
+
+@cache
+def shared_encoder(tokenizer_file: str) -> Encoder:
+    """One encoder per process: the tasks that a worker runs in turn share what it remembers."""
+    return Encoder(tokenizer_file)

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.llm.encoding import Encoder
+from lectern.llm.encoding import shared_encoder
 from lectern.llm.packing_plan import plan
 from lectern.sources.tables import table_path
 from lectern.sources.workdir import materialize
@@ -32,7 +32,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer_file), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):

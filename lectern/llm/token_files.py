@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.llm import wavelet
-from lectern.llm.encoding import Encoder
+from lectern.llm.encoding import shared_encoder
 from lectern.sources.tables import table_path
 from lectern.sources.workdir import materialize, run_dir
 
@@ -42,7 +42,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer_file), TaskContext.get().partitionId()
         bits = max(encoder.top, end_id).bit_length()
         store, root = open_uri(folder)
         store.create_dir(root, recursive=True)
