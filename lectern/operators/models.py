@@ -39,7 +39,7 @@ def content_neighbors(clean: DataFrame, k: int = CONTENT_K, queries: DataFrame |
     scores = content_pair_scores(materialize(content_weights(books)), queries=queries)
     owners = None if queries is None else queries.select(F.col("id").alias("book_id"))
     return rank_neighbors(
-        scores, books, k, "score", descending=True, pad_value=0.0, item="id", queries=owners, max_behind=0
+        scores, books, k, "score", descending=True, pad_value=0.0, item="id", queries=owners, behind_pads=False
     )
 
 
@@ -49,8 +49,8 @@ def knn_neighbors(
     """``book_id, rank, rec_id, distance``: each book's ``k`` nearest other books.
 
     Of the pair distances, only each book's ``k`` nearest and the few beyond
-    distance 1 are stored: the first feed the ranking, the others size the pad
-    pool.  The matrix feeds the pairs and the list of books.  Pass
+    distance 1 are stored: the first feed the ranking, the others are left out of
+    its padding.  The matrix feeds the pairs and the list of books.  Pass
     ``materialized=True`` when ``matrix`` is already stored.
     """
     if not materialized:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.sources.workdir import materialize
+
 # Scores and distances are ranked after rounding to this many decimals, so
 # that floating-point noise in summation order cannot reorder ties.
 RANK_DECIMALS = 6
@@ -142,13 +144,45 @@ def rating_pair_distances(matrix: DataFrame, queries: DataFrame | None = None) -
     )
 
 
-def _smallest_ids_array(items: DataFrame, item: str, limit: int) -> Column:
-    """Sorted array of the ``limit`` smallest ids, as a scalar subquery.
+def _numbered(items: DataFrame, item: str) -> DataFrame:
+    """``rec_id, position``: all ids with their places from 1 in ascending order.
 
-    Planned as a distributed top-n; the array holds at most ``limit`` values.
+    Ids are numbered range by range; only the sizes of the ranges, one row per
+    shuffle partition, are summed up in one task.
     """
-    smallest = items.select(item).orderBy(item).limit(limit)
-    return smallest.agg(F.sort_array(F.collect_list(item)).alias("ids")).scalar()
+    ranges = items.select(F.col(item).alias("rec_id")).repartitionByRange("rec_id")
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    sizes = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("rec_id"))
+    return ranges.withColumn("place", place).join(F.broadcast(before), "range").select(
+        "rec_id", (F.col("before") + F.col("place")).alias("position")
+    )
+
+
+def _smallest_free_ids(owners: DataFrame, taken: DataFrame, items: DataFrame, item: str, n: int) -> DataFrame:
+    """``book_id, rec_id``: per owner the ``n`` smallest ids of ``items`` that ``taken`` doesn't list for it.
+
+    The places of an owner's taken ids leave gaps in the order of all ids, and
+    the first gaps with ``n`` places in total are the answer.  The first ``n``
+    places are wanted by nearly every owner, so those ids are broadcast.
+    """
+    numbered = materialize(_numbered(items, item))
+    used = taken.join(owners, "book_id", "left_semi").join(numbered, "rec_id").select("book_id", "position")
+    end = owners.select("book_id", F.lit(1 << 62).alias("position"))
+    order = Window.partitionBy("book_id").orderBy("position")
+    gaps = used.unionByName(end).select(
+        "book_id",
+        (F.lag("position", 1, 0).over(order) + 1).alias("first"),
+        (F.col("position") - 1).alias("last"),
+        (F.row_number().over(order) - 1).alias("used"),
+    )
+    # Before a gap lie first - 1 places, of which ``used`` are taken.
+    last = F.least("last", F.lit(n) + F.col("used"))
+    wanted = gaps.where(F.col("first") <= last).select("book_id", F.explode(F.sequence("first", last)).alias("position"))
+    early, late = F.col("position") <= n, F.col("position") > n
+    found = wanted.where(early).join(F.broadcast(numbered.where(early)), "position")
+    return found.unionByName(wanted.where(late).join(numbered.where(late), "position")).select("book_id", "rec_id")
 
 
 def rank_neighbors(
@@ -160,7 +194,7 @@ def rank_neighbors(
     pad_value: float,
     item: str = "book_id",
     queries: DataFrame | None = None,
-    max_behind: int | None = None,
+    behind_pads: bool = True,
 ) -> DataFrame:
     """Exact top-``k`` other items per item, counting pairs absent from ``pairs``.
 
@@ -169,20 +203,16 @@ def rank_neighbors(
     rounded to ``RANK_DECIMALS`` (descending or ascending), ties by ``rec_id``.
 
     Absent pairs all carry the same value, so among them only the smallest ids
-    can ever be chosen.  For item b let c_b be its present pairs that rank
-    strictly behind the pad value.  The ``k + 1 + c_b`` smallest ids always
-    hold enough absent pairs to fill the list, so each item is padded from that
-    prefix of the global id order (items whose k best present pairs already
-    beat the pad value need no padding at all).  Pads are removed where a
-    present pair ranks behind them, and a present pair replaces its pad.  The
-    result equals ranking the full item x item table, with padding bounded by
-    ``k + 1`` rows per item plus the number of present pairs.
-
-    ``max_behind`` is the largest c_b.  Pass 0 only when no present pair can
-    rank behind the pad value (similarity scores are never negative); the
-    padding then needs no anti-join.  When it is unknown, one small aggregate
-    over ``pairs`` computes it, so ``pairs`` should be materialised first (see
-    ``lectern.sources.workdir.materialize``).
+    can ever be chosen.  Leaving out an item's present pairs that rank strictly
+    behind the pad value, the ``k + 1`` smallest ids always hold enough absent
+    pairs to fill its list (items whose k best present pairs already beat the
+    pad value need no padding at all).  A present pair replaces its pad.  The
+    result equals ranking the full item x item table, with at most ``k + 1``
+    pads per item.
+
+    Pass ``behind_pads=False`` if no present pair can rank behind the pad value
+    (similarity scores are never negative); the pads are then the same few ids
+    for every item.  Otherwise ``pairs`` is read twice and should be stored.
     """
     sign = -1.0 if descending else 1.0
     pad_key = sign * round(pad_value, RANK_DECIMALS)
@@ -200,20 +230,12 @@ def rank_neighbors(
     full = full.where(F.col("a") >= k).select("book_id")
     needy = owners.join(full, "book_id", "left_anti")
 
-    if max_behind == 0:
-        # The caller guarantees that no present pair ranks behind the pad value.
-        pool = _smallest_ids_array(ids, "book_id", k + 1)
-        pads = needy.select("book_id", F.explode(pool).alias("rec_id"))
+    if behind_pads:
+        behind = keyed.where(F.col("key") > F.lit(pad_key)).select("book_id", "rec_id")
+        pads = _smallest_free_ids(needy, behind, ids, "book_id", k + 1)
     else:
-        behind = keyed.where(F.col("key") > F.lit(pad_key))
-        behind_count = behind.groupBy("book_id").agg(F.count(F.lit(1)).alias("c"))
-        if max_behind is None:
-            max_behind = behind_count.agg(F.max("c")).first()[0] or 0
-        pool = _smallest_ids_array(ids, "book_id", k + 1 + int(max_behind))
-        sized = needy.join(behind_count, "book_id", "left").select("book_id", F.coalesce(F.col("c"), F.lit(0)).alias("c"))
-        pads = sized.select("book_id", F.explode(F.slice(pool, 1, F.col("c") + k + 1)).alias("rec_id")).join(
-            behind.select("book_id", "rec_id"), ["book_id", "rec_id"], "left_anti"
-        )
+        smallest = ids.orderBy("book_id").limit(k + 1).agg(F.collect_list("book_id")).scalar()
+        pads = needy.select("book_id", F.explode(smallest).alias("rec_id"))
     pads = pads.where(F.col("rec_id") != F.col("book_id")).select(
         "book_id", "rec_id", F.lit(float(pad_value)).alias("v"), F.lit(pad_key).alias("key"), F.lit(1).alias("is_pad")
     )

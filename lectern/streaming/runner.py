@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from lectern.sources.store import exists, list_names
 from lectern.sources.tables import schema_ddl, typed
 
+MAX_FILES = 1000
+
 
 def landed_path(folder: str, table: str, glob: str | None) -> str:
     """Matches single files as well as folders of part files."""
@@ -31,16 +33,15 @@ def landed_path(folder: str, table: str, glob: str | None) -> str:
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, folder: str, table: str, glob: str | None = None, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Streaming read of the Parquet files, and folders of part files, of ``table`` landing in ``folder``.
 
     Adds ``landed_file`` and ``landed_row``, which identify a landed row for
-    good (a redelivered copy is another row).
+    good (a redelivered copy is another row).  A batch takes in at most
+    ``max_files`` files, so a long backlog is worked off in several.
     """
-    reader = spark.readStream.schema(schema_ddl(table))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema_ddl(table)).option("maxFilesPerTrigger", max_files)
     raw = reader.parquet(landed_path(folder, table, glob))
     return typed(raw, table).select(
         "*",
