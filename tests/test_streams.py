@@ -10,6 +10,7 @@ from lectern.operators.merge import append_distinct
 from lectern.plans import maintenance as mt
 from lectern.plans.messages import queue_status_peek
 from lectern.streaming import jobs
+from lectern.streaming.runner import landing_stream, run_available
 
 MSG_SCHEMA = "message_id string, queue string, frame string, headers map<string,string>, body string, received_at timestamp"
 CAT_SCHEMA = "id bigint, title string, tags string, line_no bigint"
@@ -163,3 +164,12 @@ def test_ingest_fills_arrival_time(spark, scratch_dir):
     assert out.where("received_at is null").count() == 0
     letters = jobs.ingested_dead_letters(spark, work).collect()
     assert [(r.frame, r.reason) for r in letters] == [("ERROR", "error_frame")]
+
+
+def test_backlog_is_split_into_batches(spark, scratch_dir):
+    for n, name in enumerate("abc"):
+        landing = land(spark, scratch_dir, name, message_rows(10 * n, 2), MSG_SCHEMA, "queue_messages")
+    sizes = []
+    stream = landing_stream(spark, landing, "queue_messages", max_files=1)
+    run_available(stream, os.path.join(scratch_dir, "checkpoint"), lambda df, _: sizes.append(df.count()))
+    assert sizes == [4, 4, 4]
