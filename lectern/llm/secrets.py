@@ -2,8 +2,8 @@
 
 Ordinary words take few tokens of a byte-pair vocabulary for their length;
 random strings fall apart into many.  A string with few characters per token is
-therefore reported as ``random``, unless it has the form of a digest or an
-identifier.
+therefore reported as ``random``, whatever characters it is made of, unless it
+has the form of a digest.
 """
 
 from __future__ import annotations
@@ -35,8 +35,6 @@ DIGEST = re.compile(
     "[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
     "|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
 )
-# Words joined by case, underscores, hyphens or slashes, with numbers between; and plain numbers.
-IDENTIFIER = re.compile("[/_=+-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++)[/_=+-]*+)++")
 CHARACTERS_PER_TOKEN = 2.2
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -61,12 +59,11 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_spans(text: str, encoding, least: float = CHARACTERS_PER_TOKEN) -> list[tuple[int, int, int]]:
-    """Long strings with fewer than ``least`` characters per token that are no digest or identifier."""
+    """Long strings with fewer than ``least`` characters per token that are no digest."""
     found = []
     for m in STRING.finditer(text):
         string = m[0]
-        mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
-        if mixed and not DIGEST.fullmatch(string) and not IDENTIFIER.fullmatch(string):
+        if not DIGEST.fullmatch(string):
             # In parts, since one very long string takes the tokenizer more than its share of time.
             tokens = sum(len(encoding.encode_ordinary(string[a : a + 512])) for a in range(0, len(string), 512))
             if len(string) < least * tokens:

@@ -181,6 +181,19 @@ def test_random_strings_but_no_names_or_digests():
     assert secrets.random_spans("a1" * 20_000 + "!", encoding) is not None
 
 
+def test_random_strings_of_few_kinds_of_characters():
+    encoding = secrets.load_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    rng = np.random.default_rng(3)
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    # All keys are made up.
+    for characters in (upper + lower, upper, upper + "234567", lower + "0123456789"):
+        for length in (24, 33):
+            for _ in range(50):
+                key = "".join(rng.choice(list(characters), length))
+                assert secrets.random_spans(f"key {key}.", encoding) == [(4, 3, 4 + length)]
+    assert secrets.random_spans("getHttpResponseCodeFromUrl org/apache/spark/sql/catalyst", encoding) == []
+
+
 def edit_distance(item: str, text: str) -> int:
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
