@@ -8,6 +8,7 @@ distance decides around each hit.
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -103,6 +104,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     Items are taken in blocks of about four million characters, one pass over
     the documents each, so a task never holds more of the benchmark than that.
     """
+    return _find(docs, benchmark, error_rate).select("doc_id", "item_id", "distance")
+
+
+def _find(docs: DataFrame, benchmark: DataFrame, error_rate: float) -> DataFrame:
+    """What ``find_benchmark_items`` returns, and the ``text_sha256`` of each document."""
     text = F.col("text")
     usable = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= LEAST_CHARS)
     total = usable.agg(F.sum(F.length(text))).first()[0] or 0
@@ -122,17 +128,28 @@ def _scan(docs: DataFrame, items: list[tuple[int, str]], error_rate: float) -> D
         for batch in batches if finder else ():
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                rows += [(doc_id.as_py(), *hit) for hit in finder.find(normalise(text.as_py()))]
-            columns = zip(*rows, strict=True) if rows else [()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "distance"])
+                hits = finder.find(normalise(text.as_py()))
+                digest = hashlib.sha256(text.as_py().encode()).hexdigest() if hits else None
+                rows += [(doc_id.as_py(), digest, *hit) for hit in hits]
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_sha256", "item_id", "distance"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, item_id long, distance long")
+    schema = "doc_id long, text_sha256 string, item_id long, distance long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item, all columns unchanged."""
-    hits = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hits, docs["doc_id"].eqNullSafe(hits["_hit"]), "left_anti")
+    """``docs`` without those that hold a benchmark item, all columns unchanged.
+
+    Rows are told apart by id and text, so one that goes takes no other text with
+    it that has the same id or none either.
+    """
+    hits = _find(docs, benchmark, ERROR_RATE)
+    hits = hits.select(F.col("doc_id").alias("_hit"), F.col("text_sha256").alias("_digest")).distinct()
+    same = docs["doc_id"].eqNullSafe(hits["_hit"]) & (F.sha2(docs["text"], 256) == hits["_digest"])
+    return docs.join(hits, same, "left_anti")
 
 
 def document_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,15 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns unchanged."""
-    dropped = mark_copies(docs, doc_id, text).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[doc_id].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` without the rows that ``mark_copies`` doesn't keep, all columns unchanged.
+
+    Rows are told apart by id and text, so one that goes takes no other text with
+    it that has the same id or none either.
+    """
+    marks = mark_copies(docs, doc_id, text).where(~F.col("kept"))
+    dropped = marks.select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_digest"))
+    same = docs[doc_id].eqNullSafe(dropped["_dropped"]) & (text_digest(text) == dropped["_digest"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,9 +132,20 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those predicted to have label 0, all columns unchanged."""
-    low = score_documents(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_low")).distinct()
-    return docs.join(low, docs["doc_id"].eqNullSafe(low["_low"]), "left_anti")
+    """``docs`` without those predicted to have label 0, all columns unchanged.
+
+    Every row is judged by its own text, whatever its id.
+    """
+    labels = labels.where(~held_out("doc_id"))
+    labelled = docs.select(F.col("doc_id").cast("long"), "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    model = learn(measure(labelled), labels)
+
+    def accept(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+        scores = [model.score(text_features(part["text"])) for part in parts]
+        return pa.array(np.concatenate([np.zeros(0), *scores]) >= KEEP_FROM)
+
+    return docs.where(F.arrow_udf(accept, "boolean")("text"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,26 @@ def test_equal_texts_without_ids(spark):
     assert {tuple(r) for r in kept.collect()} == {(None, 2), (3, 2)}
 
 
+def test_rows_without_ids_are_dropped_by_their_own_text(spark, data_root):
+    def left(found) -> list[tuple]:
+        return sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+
+    table = "doc_id long, text string"
+    docs = spark.createDataFrame([(None, "a"), (None, "b"), (3, "A"), (4, "c"), (4, "d"), (5, "C")], table)
+    assert left(exact_dedup.drop_copies(docs)) == [(3, "A"), (4, "d"), (5, "C"), (None, "b")]
+
+    item = "the quick brown fox jumps over the lazy dog while seven wizards boil soup"
+    docs = spark.createDataFrame([(None, f"a {item}"), (None, "clean"), (None, None), (4, item), (4, "clean")], table)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert left(decontaminate.drop_contaminated(docs, items)) == [(4, "clean"), (None, "clean"), (None, None)]
+
+    known, labels = [spark.read.parquet(os.path.join(data_root, "sf0.001", f"{t}.parquet")) for t in ("documents", "labels")]
+    judged = quality.score_documents(known, labels).join(known, "doc_id").orderBy("doc_id")
+    low, good = [judged.where(f"predicted = {p}").first()["text"] for p in (0, 1)]
+    docs = known.select("doc_id", "text").union(spark.createDataFrame([(None, low), (None, good)], table))
+    assert left(quality.drop_low_quality(docs, labels).where("doc_id is null")) == [(None, good)]
+
+
 def shingles(text: str | None, size: int) -> set:
     words = WORD.findall((text or "").translate(LOWER))
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
