@@ -3,12 +3,14 @@
 An item may differ from a document's passage in up to ``k`` characters.  Split
 into ``k + 1`` pieces, at least one piece must then be there unchanged.  One
 automaton finds all pieces in one pass over a text; Myers' bit-parallel edit
-distance decides around each hit.
+distance decides around each hit.  Short items must be there unchanged, as whole
+words.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,7 +21,10 @@ from pyspark.sql import functions as F
 from lectern.sources.tables import table_path
 
 ERROR_RATE = 0.05
-LEAST_CHARS = 40
+# Shorter items allow no edits.
+EDITED_FROM = 40
+# Letters, digits and underscores, but for scripts that put no spaces between words.
+JOINED = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 BLOCK_CHARS = 4 << 20
 
 
@@ -54,13 +59,18 @@ def passage_distance(item: str, text: str) -> int:
     return least
 
 
+def on_borders(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither begins nor ends inside a word."""
+    return not any(0 < at < len(text) and JOINED.match(text, at - 1) and JOINED.match(text, at) for at in (start, end))
+
+
 class Finder:
     """Finds benchmark items in normalised texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
         import ahocorasick
 
-        self.items = [(item_id, text, int(len(text) * error_rate)) for item_id, text in items]
+        self.items = [(i, text, int(len(text) * error_rate) if len(text) >= EDITED_FROM else 0) for i, text in items]
         places = defaultdict(list)
         for n, (_, text, errors) in enumerate(self.items):
             for a, b in pieces(len(text), errors):
@@ -72,11 +82,14 @@ class Finder:
 
     def find(self, text: str) -> list[tuple[int, int]]:
         """``item_id, distance`` of each item that ``text`` holds."""
-        begins = defaultdict(set)
+        begins, whole = defaultdict(set), set()
         for end, (length, where) in self.automaton.iter(text):
             for n, offset in where:
-                begins[n].add(end + 1 - length - offset)
-        found = []
+                if len(self.items[n][1]) >= EDITED_FROM:
+                    begins[n].add(end + 1 - length - offset)
+                elif n not in whole and on_borders(text, end + 1 - length, end + 1):
+                    whole.add(n)
+        found = [(self.items[n][0], 0) for n in sorted(whole)]
         for n, starts in begins.items():
             item_id, item, errors = self.items[n]
             least, reached = errors + 1, None
@@ -98,8 +111,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
 
     Case and white space don't count.  ``distance`` is the number of characters
     that differ, up to ``error_rate`` of the item's length.  Items of fewer than
-    40 characters, null ones included, are too common to tell and are left out.
-    Null and empty texts hold nothing; repeated rows are reported each time.
+    40 characters must be there without a difference and as whole words.  Null and
+    empty items are nowhere, null and empty texts hold nothing; repeated rows are
+    reported each time.
 
     Items are taken in blocks of about four million characters, one pass over
     the documents each, so a task never holds more of the benchmark than that.
@@ -110,13 +124,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
 def _find(docs: DataFrame, benchmark: DataFrame, error_rate: float) -> DataFrame:
     """What ``find_benchmark_items`` returns, and the ``text_sha256`` of each document."""
     text = F.col("text")
-    usable = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= LEAST_CHARS)
+    usable = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
     total = usable.agg(F.sum(F.length(text))).first()[0] or 0
     blocks = int(total // BLOCK_CHARS) + 1
     found = None
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = [(r["item_id"], t) for r in rows if len(t := normalise(r["text"])) >= LEAST_CHARS]
+        items = [(r["item_id"], t) for r in rows if (t := normalise(r["text"]))]
         hits = _scan(docs, items, error_rate)
         found = hits if found is None else found.unionByName(hits)
     return found

@@ -241,6 +241,14 @@ def test_benchmark_items_with_edits(spark, docs, nothing):
         assert decontaminate.passage_distance(a, b) == edit_distance(a, b)
 
 
+def test_short_benchmark_items_as_whole_words(spark):
+    texts = ["So: WHO  wrote\nFaust? He", "who wrote fausts", "xwho wrote faust", "who wrot faust", "他问谁写了浮士德吗", "who wrote faust"]
+    held = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "Who wrote Faust?"), (2, "who wrote faust"), (3, "谁写了浮士德"), (4, " "), (5, ""), (6, None)]
+    found = decontaminate.find_benchmark_items(held, spark.createDataFrame(items, "item_id long, text string"))
+    assert rows(found) == [(0, 1, 0), (0, 2, 0), (4, 3, 0), (5, 2, 0)]
+
+
 def test_quality_on_held_out_labels(spark, data_root, nothing):
     tables = [spark.read.parquet(os.path.join(data_root, "sf0.01", f"{t}.parquet")) for t in ("documents", "labels")]
     found = quality.score_documents(*tables).join(tables[1], "doc_id").toPandas()
