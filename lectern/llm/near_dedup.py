@@ -4,6 +4,7 @@ b-bit MinHash finds the candidates and full shingle sets decide:
 
 1. Each text gives its set of distinct 3-word shingles, 192 minima, 32 band
    keys of 6 minima each, and a signature of the low 2 bits of each minimum.
+   Other limits than 85 % have other numbers of bands and minima (``banding``).
 2. Documents with equal sets form a class that one of them stands for.
 3. Classes that share a band key fall into the same cluster.  A linked pair
    shares none with a probability below one in a million.
@@ -16,7 +17,9 @@ b-bit MinHash finds the candidates and full shingle sets decide:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,35 @@ from lectern.sources.workdir import materialize
 
 SHINGLE = 3
 PERCENT = 85
-BANDS, ROWS = 32, 6
-MINIMA = BANDS * ROWS
-# An estimate this far under the limit is over six standard deviations off.
-SLACK = 0.2
+MINIMA = 192
+MOST_MISSED = 1e-6
+# Estimates that are more standard deviations under the limit rule a pair out.
+DEVIATIONS = 6.5
 CHUNK_SHINGLES = 1 << 20
-SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=U64) * U64(0xD1342543DE82EF95)).astype(np.uint32)
-SCALE, SHIFT = (SEEDS[:MINIMA] | np.uint32(1))[:, None], SEEDS[MINIMA:, None]
+
+
+@cache
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands, and of minima in each, that miss a pair at the limit with less than ``MOST_MISSED``.
+
+    The longest bands that 192 minima allow, since long ones bring the fewest
+    unlike texts together; limits under 7 % take more minima.
+    """
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    for rows in range(32, 0, -1):
+        hit = (percent / 100) ** rows
+        needed = math.ceil(math.log(MOST_MISSED) / math.log1p(-hit)) if hit < 1 else 1
+        if needed * rows <= MINIMA:
+            return MINIMA // rows, rows
+    return needed, 1
+
+
+@cache
+def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and summands, one row per function."""
+    seeds = mix(np.arange(1, 2 * count + 1, dtype=U64) * U64(0xD1342543DE82EF95)).astype(np.uint32)
+    return (seeds[:count] | np.uint32(1))[:, None], seeds[count:, None]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -58,21 +83,24 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of a non-empty set under each of the hash functions."""
+def minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The smallest value of a non-empty set under each of ``count`` hash functions."""
+    scale, shift = hash_functions(count)
     low = (shingles >> U64(32)).astype(np.uint32)
-    parts = [(low[a : a + 2048] * SCALE + SHIFT).min(axis=1) for a in range(0, len(low), 2048)]
+    parts = [(low[a : a + 2048] * scale + shift).min(axis=1) for a in range(0, len(low), 2048)]
     return np.min(parts, axis=0) if len(parts) > 1 else parts[0]
 
 
-def signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Set size and digest, band keys and packed low bits of every text."""
+    bands, rows = banding(percent)
+    count = bands * rows
     for batch in batches:
         for part in slices(batch, "text"):
             sets = shingle_sets(part["text"], size)
-            found = np.array([minima(s) if len(s) else np.zeros(MINIMA, np.uint32) for s in sets], np.uint32)
-            grouped = found.reshape(-1, BANDS, ROWS).astype(U64)
-            keys = mix((grouped * FACTORS[:ROWS]).sum(axis=2) + np.arange(BANDS, dtype=U64) * FACTORS[ROWS])
+            found = np.array([minima(s, count) if len(s) else np.zeros(count, np.uint32) for s in sets], np.uint32)
+            grouped = found.reshape(-1, bands, rows).astype(U64)
+            keys = mix((grouped * FACTORS[:rows]).sum(axis=2) + np.arange(bands, dtype=U64) * FACTORS[rows])
             low = (found * np.uint32(0x9E3779B1)) >> np.uint32(30)
             planes = np.concatenate([np.packbits(low & 1, axis=1), np.packbits(low >> 1, axis=1)], axis=1)
             yield pa.RecordBatch.from_arrays(
@@ -80,7 +108,7 @@ def signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                     part["doc_id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s, digest_size=16).hexdigest() for s in sets]),
-                    pa.ListArray.from_arrays(np.arange(0, BANDS * len(sets) + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel()),
+                    pa.ListArray.from_arrays(np.arange(0, bands * len(sets) + 1, bands, dtype=np.int32), keys.view(np.int64).ravel()),
                     pa.array([p.tobytes() for p in planes], pa.binary()),
                 ],
                 names=["doc_id", "n_shingles", "set_digest", "bands", "bits"],
@@ -99,7 +127,10 @@ def links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], bits: np.nd
     every = np.concatenate(sets)
     order = np.argsort(every, kind="stable")
     every, owner = every[order], owner[order]
-    half = bits.shape[1] // 2
+    half, count = bits.shape[1] // 2, math.prod(banding(percent))
+    # Two bits are equal by chance in a quarter of the minima that differ.
+    limit = 0.25 + 0.75 * percent / 100
+    limit -= DEVIATIONS * math.sqrt(limit * (1 - limit) / count)
     across, label, found = side.any(), np.arange(n), []
     for i in range(n):
         other = label != label[i]
@@ -109,8 +140,8 @@ def links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], bits: np.nd
         near = np.flatnonzero(other)
         if len(near):
             differ = bits[near] ^ bits[i]
-            equal = 1 - np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1) / MINIMA
-            near = near[(equal - 0.25) / 0.75 >= percent / 100 - SLACK]
+            equal = 1 - np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1) / count
+            near = near[equal >= limit]
         if not len(near):
             continue
         a, b = np.searchsorted(every, sets[i], "left"), np.searchsorted(every, sets[i], "right")
@@ -170,7 +201,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return signatures(batches, size)
+        return signatures(batches, size, percent)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

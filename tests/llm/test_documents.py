@@ -127,6 +127,20 @@ def test_near_duplicates(docs, nothing, size, percent):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_bands_miss_less_than_one_pair_in_a_million():
+    for percent in range(1, 101):
+        bands, length = near_dedup.banding(percent)
+        assert (1 - (percent / 100) ** length) ** bands <= 1e-6
+
+
+def test_near_duplicates_at_half_of_all_shingles(spark):
+    # 40 pairs that share 100 of 190 words each.
+    pairs = [(2 * p + k, " ".join(f"p{p}w{i}" for i in range(45 * k, 45 * k + 145))) for p in range(40) for k in (0, 1)]
+    docs = spark.createDataFrame(pairs, "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, 1, 50).select("doc_id", "component_id")
+    assert rows(found) == [(i, i - i % 2) for i in range(80)]
+
+
 def test_links_across_two_parts_of_a_cluster():
     sets = [np.arange(100, dtype=np.uint64) + shift for shift in (0, 3, 6, 500)]
     bits = np.zeros((4, 48), np.uint8)
