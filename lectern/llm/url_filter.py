@@ -39,6 +39,11 @@ def path_of(url: str) -> Column:
     return F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^?#]*)", 1)
 
 
+def after_host(url: str) -> Column:
+    """Everything that follows the host; else empty."""
+    return F.regexp_extract(_after_scheme(url), r"(?s)^[^/?#]*(.*)", 1)
+
+
 def _after_scheme(url: str) -> Column:
     at = F.instr(F.col(url), "://")
     return F.when(at > 0, F.substr(F.col(url), at + 3)).otherwise("")
@@ -55,9 +60,9 @@ def first_rule(rules: tuple[tuple[str, str], ...]) -> tuple[Column, Column]:
 
 
 def _characters(urls: DataFrame) -> DataFrame:
-    """A row per character of host and path: ``gram`` ends with it and has the characters before."""
-    text = F.concat(F.repeat(F.lit("\t"), F.lit(ORDER - 1)), "host", "path", F.lit("\n"))
-    places = F.sequence(F.lit(1), F.length("host") + F.length("path") + 1)
+    """A row per character of host and ``rest``: ``gram`` ends with it and has the characters before."""
+    text = F.concat(F.repeat(F.lit("\t"), F.lit(ORDER - 1)), "host", "rest", F.lit("\n"))
+    places = F.sequence(F.lit(1), F.length("host") + F.length("rest") + 1)
     return urls.withColumn("text", text).withColumn("at", F.explode(places)).withColumn(
         "gram", F.substr("text", F.col("at"), F.lit(ORDER))
     ).drop("text", "at")
@@ -115,28 +120,31 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
 
     ``rules`` are ``(allow or block, host/path)`` and hold for subdomains and
     longer paths; the longest that fits wins.  Half of the URLs they decide, by a
-    hash of the host, teach the models and the other half sets the threshold.
+    hash of host and path, teach the models and the other half sets the threshold.
+    The models read all that follows ``://``, the rules host and path.
 
     A null URL, or one without ``://``, has an empty host and path, which the
     model judges like any other.  Without decided URLs, or with one kind only,
     the threshold follows what there is and an empty table gives an empty result.
     """
-    parts = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+    parts = pages.select(
+        "page_id", host_of("url").alias("host"), path_of("url").alias("path"), after_host("url").alias("rest")
+    )
     rule, verdict = first_rule(rules)
     learn = F.pmod(F.xxhash64("host", "path"), F.lit(2)) == 0
     urls = materialize(parts.withColumns({"rule": rule, "verdict": verdict, "learn": learn}))
     # One row per URL from here on: pages that share a URL share its score.
-    distinct = urls.groupBy("host", "path").agg(F.first("verdict").alias("verdict"), F.first("learn").alias("learn"))
-    distinct = materialize(distinct.withColumn("key", F.xxhash64("host", "path")))
+    distinct = urls.groupBy("host", "rest").agg(F.first("verdict").alias("verdict"), F.first("learn").alias("learn"))
+    distinct = materialize(distinct.withColumn("key", F.xxhash64("host", "rest")))
     ratios = gram_scores(urls).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = _characters(distinct).withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int"))
-    scores = salted.join(ratios, ["gram", "salt"]).groupBy("host", "path").agg(F.avg("ratio").alias("score"))
-    scored = materialize(distinct.join(scores, ["host", "path"]))
+    scores = salted.join(ratios, ["gram", "salt"]).groupBy("host", "rest").agg(F.avg("ratio").alias("score"))
+    scored = materialize(distinct.join(scores, ["host", "rest"]))
     threshold = best_threshold(scored).first()["threshold"]
     judged = scored.select(
-        "host", "path", "score", F.when(F.col("score") >= threshold, "allow").otherwise("block").alias("judged")
+        "host", "rest", "score", F.when(F.col("score") >= threshold, "allow").otherwise("block").alias("judged")
     )
-    return urls.join(judged, ["host", "path"]).select(
+    return urls.join(judged, ["host", "rest"]).select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "judged").alias("verdict"), "score"
     )
 

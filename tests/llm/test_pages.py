@@ -44,6 +44,14 @@ def test_model_separates_unseen_urls(spark):
     assert {r.page_id: r.verdict for r in found.where("page_id >= 200").collect()} == {200: "allow", 201: "block"}
 
 
+def test_model_reads_what_follows_the_path(spark):
+    good = [(i, f"http://ok{i}.org/fr/a?topic=news", "") for i in range(60)]
+    bad = [(100 + i, f"http://ok{i}.net/fr/a?win=casino", "") for i in range(60)]
+    new = [(200, "http://ok.com/fr/a?topic=news", ""), (201, "http://ok.com/fr/a?win=casino", "")]
+    found = url_filter.judge_urls(spark.createDataFrame(good + bad + new, "page_id long, url string, html string"))
+    assert {r.page_id: r.verdict for r in found.where("page_id >= 200").collect()} == {200: "allow", 201: "block"}
+
+
 def test_archives_read_back(pages, scratch_dir):
     runs = warc.write_archives(pages.repartition(3), scratch_dir, "2026-03-01T00:00:00Z")
     history = warc.capture_histories(runs)
