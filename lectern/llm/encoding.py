@@ -2,56 +2,74 @@
 
 from __future__ import annotations
 
+import itertools
 import os
-import re
-from array import array
+from collections.abc import Iterator
 from functools import cache
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# The characters that the tokenizers' \s stands for.
-WHITE = r" \t-\r\x85\xa0  -     　"
-LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-WORD = f" ?[{LATIN}]+(?=[{WHITE}.,]|$)"
-CHUNK = re.compile(f"{WORD}|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-IS_WORD = re.compile(f" ?[{LATIN}]+")
-REMEMBERED = 1_000_000
-LONGEST = 48
-PROBES = [" The", "the", " Straße", "été", " an", "Ññ", "x"]
+from lectern.llm.words import SPACE
 
+STEP_BYTES = 8 << 20
+REMEMBERED_BYTES = 40 << 20
+JOINED = 2000
+PROBE = "It's 12 small\n  probes!!,\tDéjà, vu. \n"
 
-def _byte_letters() -> dict[int, int]:
-    """Byte-level BPE writes printable Latin-1 bytes as they are and the others as U+0100 and up."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    other = [b for b in range(256) if b not in plain]
-    return {b: 256 + i for i, b in enumerate(other)}
 
+def _among(characters: bytes) -> np.ndarray:
+    found = np.zeros(256, bool)
+    found[list(characters)] = True
+    return found
 
-class _Known(dict):
-    """Ids by chunk; a new chunk is encoded when it is asked for."""
 
-    def __init__(self, encode):
-        self.encode = encode
+PRINTED = _among(bytes(range(0x21, 0x7F)))
+LETTER = _among(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+LATIN_LETTER = _among(bytes({*range(0x80, 0xC0)} - {0x97, 0xB7}))  # second bytes of À to ÿ, without × and ÷
+MARK = _among(b".,;:!?*#$%&")
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
-        ids = self.encode(chunk)
-        if len(chunk) <= LONGEST:
-            self[chunk] = ids
-        return ids
+
+def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts, one after another, and where each starts and the last ends; null is empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    body = texts.buffers()[2]
+    data = np.frombuffer(body, np.uint8)[at[0] : at[-1]] if body is not None else np.zeros(0, np.uint8)
+    return data, at - at[0]
+
+
+def byte_strings(data: np.ndarray, at: np.ndarray) -> pa.Array:
+    """Adjoining parts of ``data`` as one Arrow array, without a copy."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
+
+
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each byte, whether a text may be cut before it: no token reaches over these places.
+
+    Byte-pair vocabularies split a text where white space follows something else
+    and where punctuation follows a letter, before they join characters.  Where
+    this file can't tell letters or white space from other characters cheaply,
+    which is so for those of three and more bytes, it doesn't cut.
+    """
+    last = np.concatenate([np.zeros(2, np.uint8), data])
+    before, ahead = last[1:-1], last[:-2]
+    solid = PRINTED[before] | (before >= 0x80) & (ahead >= 0xC3) & (ahead < 0xE0)
+    letter = LETTER[before] | LATIN_LETTER[before] & (ahead == 0xC3)
+    return SPACE[data] & solid | MARK[data] & letter
 
 
 class Encoder:
-    """Encodes texts chunk by chunk and remembers the ids of short chunks.
-
-    A chunk is a word with the white space before it, or what follows a word up
-    to the next white space.  BPE never joins characters across these borders,
-    so the ids of a text are those of its chunks in order, and repeated words
-    cost a lookup.  New plain words go straight to the vocabulary's BPE model,
-    which is three times as fast as the whole tokenizer; if that gives other
-    ids for a few probe words, the vocabulary doesn't allow it and all chunks
-    take the tokenizer.  Strings of special tokens in a text are ordinary text.
+    """Encodes texts piece by piece and remembers the pieces.
+
+    Texts are cut where no token reaches over (see ``safe_cuts``).  Equal pieces
+    are encoded once, and those not met before go to the tokenizer in long
+    joined strings, so a repeated word costs a lookup in Arrow's hash table.
+    When what is remembered exceeds ``REMEMBERED_BYTES``, only the pieces of the
+    present step stay.  Special tokens are found in texts as the tokenizer does
+    by default.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -59,32 +77,85 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
-        self._letters = _byte_letters()
         self.top = max(self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if self.top < 1 << 16 else "<u4")
-        self._known = _Known(self._encode)
-        whole = [self._whole(w) for w in PROBES]
-        spellings = (str, lambda w: w.lower().strip())
-        self._adapt = next((f for f in spellings if [self._word(w, f) for w in PROBES] == whole), None)
-
-    def _whole(self, chunk: str) -> bytes:
-        return np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def _word(self, word: str, adapt) -> bytes:
-        spelled = adapt(word).encode().decode("latin-1").translate(self._letters)
-        return array(self.dtype.char, [t.id for t in self._model.tokenize(spelled)]).tobytes()
-
-    def _encode(self, chunk: str) -> bytes:
-        if self._adapt and IS_WORD.fullmatch(chunk):
-            return self._word(chunk, self._adapt)
-        return self._whole(chunk)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of ``text``, as small unsigned integers; null gives none."""
-        ids = b"".join(map(self._known.__getitem__, CHUNK.findall(text or "")))
-        return np.frombuffer(ids, self.dtype)
+        self._forget()
+        if self.encode(pa.array([PROBE]))[0].tolist() != self._tokenizer.encode(PROBE, add_special_tokens=False).ids:
+            raise ValueError(f"{tokenizer_file} joins characters across words")
+
+    def _forget(self) -> None:
+        self._pieces = pa.array([], pa.large_binary())
+        self._at, self._known = np.zeros(1, np.int64), np.zeros(0, self.dtype)
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encodes new pieces; returns their places among the known ones."""
+        data, at = string_bytes(pieces)
+        # Words with a space before them can follow one another in one string.
+        joins = (data[at[:-1]] == 0x20) & LETTER[data[at[1:] - 1]]
+        alone, joined = np.flatnonzero(~joins), np.flatnonzero(joins)
+        texts = [pieces.take(pa.array(x)).cast(pa.large_string()).to_pylist() for x in (alone, joined)]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts[0], add_special_tokens=False)]
+        counts = [np.fromiter(map(len, found), np.int64, len(found))]
+        ids = [self._known, np.fromiter(itertools.chain.from_iterable(found), self.dtype)]
+        for a in range(0, len(joined), JOINED):
+            part = texts[1][a : a + JOINED]
+            encoded = self._tokenizer.encode("".join(part), add_special_tokens=False)
+            starts = np.cumsum([0, *map(len, part)])
+            places = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(encoded))
+            counts.append(np.diff(np.searchsorted(places, starts)))
+            ids.append(np.array(encoded.ids, self.dtype))
+        order, known = np.concatenate([alone, joined]), len(self._pieces)
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(pa.array(order))])
+        self._at = np.concatenate([self._at, self._at[-1] + np.cumsum(np.concatenate(counts))])
+        self._known = np.concatenate(ids)
+        places = np.empty(len(order), np.int64)
+        places[order] = np.arange(known, known + len(order))
+        return places
+
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """Places of distinct, non-empty pieces among the known ones."""
+        if self._pieces.nbytes + self._at.nbytes + self._known.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        found = pc.index_in(pieces, value_set=self._pieces)
+        new, places = found.is_null(), pc.fill_null(found, 0).to_numpy().astype(np.int64)
+        if found.null_count:
+            places[new.to_numpy(zero_copy_only=False)] = self._learn(pieces.filter(new))
+        return places
+
+    def _steps(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For parts of about ``STEP_BYTES``: the text of each piece and the piece's place among the known ones."""
+        data, at = string_bytes(texts)
+        cut = np.append(safe_cuts(data), True)
+        cut[at] = True
+        cuts = np.flatnonzero(cut)
+        edges = [0, *(np.flatnonzero(np.diff(cuts // STEP_BYTES)) + 1), len(cuts) - 1]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            if a < b:
+                own = cuts[a : b + 1]
+                found = byte_strings(data[own[0] : own[-1]], own - own[0]).dictionary_encode()
+                yield np.searchsorted(at, own[:-1], "right") - 1, self._look_up(found.dictionary)[found.indices.to_numpy()]
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Number of ids of each text; null texts have none."""
+        total = np.zeros(len(texts), np.int64)
+        for owner, places in self._steps(texts):
+            total += np.bincount(owner, np.diff(self._at)[places], len(texts)).astype(np.int64)
+        return total
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and where each text's ids start and the last ones end."""
+        total, ids = np.zeros(len(texts) + 1, np.int64), [np.zeros(0, self.dtype)]
+        for owner, places in self._steps(texts):
+            counts = np.diff(self._at)[places]
+            shift = np.cumsum(counts) - counts
+            ids.append(self._known[np.repeat(self._at[places] - shift, counts) + np.arange(counts.sum())])
+            total[1:] += np.bincount(owner, counts, len(texts)).astype(np.int64)
+        return np.concatenate(ids), np.cumsum(total)
+
+    def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, with ``end_id`` after the ids of each text."""
+        ids, at = self.encode(texts)
+        return np.insert(ids, at[1:], end_id), at + np.arange(len(at))
 
 
 @cache

@@ -11,8 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.llm.encoding import shared_encoder
+from lectern.llm.encoding import STEP_BYTES, shared_encoder
 from lectern.llm.packing_plan import plan
+from lectern.llm.words import slices
 from lectern.sources.tables import table_path
 from lectern.sources.workdir import materialize
 
@@ -35,19 +36,31 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
         encoder, part = shared_encoder(tokenizer_file), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                rows = []
-                for doc_id, text in zip(batch["doc_id"][at : at + 512].to_pylist(), batch["text"][at : at + 512], strict=True):
-                    ids = np.append(encoder.encode(text.as_py()).astype("<u4"), np.array([end_id], "<u4"))
-                    ends = range(len(ids) - (len(ids) - 1) // capacity * capacity, len(ids) + 1, capacity)
-                    start = 0
-                    for piece, end in enumerate(ends):
-                        length = end - start
-                        rows.append((doc_id, piece, start, length, ids[start:end].tobytes(), part, int(seen[length])))
-                        seen[length] += 1
-                        start = end
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64())
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+            for rows in slices(batch, "text", STEP_BYTES):
+                ids, at = encoder.documents(rows["text"], end_id)
+                n_ids = np.diff(at)
+                n_pieces = -(-n_ids // capacity)
+                doc = np.repeat(np.arange(len(n_ids)), n_pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
+                first = n_ids - (n_pieces - 1) * capacity
+                length = np.where(piece == 0, first[doc], capacity)
+                start = np.where(piece == 0, 0, first[doc] + (piece - 1) * capacity)
+                # The rank of a piece among those of its length: its place in the sorted order within their run.
+                order = np.argsort(length, kind="stable")
+                lengths, runs, counts = np.unique(length[order], return_index=True, return_counts=True)
+                rank = np.empty(len(doc), np.int64)
+                rank[order] = np.arange(len(doc)) - np.repeat(runs - seen[lengths], counts)
+                seen[lengths] += counts
+                ends = pa.py_buffer(np.append(0, np.cumsum(length * 4)).astype(np.int32))
+                columns = [
+                    rows["doc_id"].take(pa.array(doc)),
+                    pa.array(piece.astype(np.int32)),
+                    pa.array(start),
+                    pa.array(length.astype(np.int32)),
+                    pa.BinaryArray.from_buffers(pa.binary(), len(doc), [None, ends, pa.py_buffer(ids.astype("<u4"))]),
+                    pa.array(np.full(len(doc), part, np.int32)),
+                    pa.array(rank),
+                ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids", "part", "rank"])
 
     schema = "doc_id long, piece int, start long, length int, ids binary, part int, rank long"

@@ -8,13 +8,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.llm import wavelet
-from lectern.llm.encoding import shared_encoder
+from lectern.llm.encoding import STEP_BYTES, shared_encoder
+from lectern.llm.words import slices
 from lectern.sources.tables import table_path
 from lectern.sources.workdir import materialize, run_dir
 
@@ -32,7 +34,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     Documents are range-partitioned and sorted by ``doc_id``, so files follow
     one another in document order.  Each holds the document ids, their lengths
-    and a wavelet matrix of about ``SHARD_TOKENS`` ids.  File names are new for
+    and a wavelet matrix of ``SHARD_TOKENS`` ids or somewhat more.  File names are new for
     every attempt of a task and only those of the attempt that succeeded are in
     the stored list, so a lost executor costs a retry and nothing else.
 
@@ -46,26 +48,22 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         bits = max(encoder.top, end_id).bit_length()
         store, root = open_uri(folder)
         store.create_dir(root, recursive=True)
-        end, files = np.array([end_id], encoder.dtype), []
-        held, docs_held, size = [], [], 0
+        files, held = [], []
 
         def flush() -> None:
             path = f"{folder}/{part:06d}-{len(files):05d}-{uuid.uuid4().hex[:12]}.wvm"
-            lengths = np.array([len(x) for x in held], np.int64)
+            docs, lengths, ids = map(np.concatenate, zip(*held, strict=True))
             with store.open_output_stream(open_uri(path)[1]) as out:
-                out.write(wavelet.to_bytes(np.array(docs_held, np.int64), lengths, np.concatenate(held), bits))
-            files.append({"part": part, "shard": len(files), "path": path, "n_tokens": size})
+                out.write(wavelet.to_bytes(docs, lengths, ids, bits))
+            files.append({"part": part, "shard": len(files), "path": path, "n_tokens": len(ids)})
             held.clear()
-            docs_held.clear()
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                held.append(np.concatenate([encoder.encode(text.as_py()), end]))
-                docs_held.append(doc_id.as_py() if doc_id.is_valid else NO_ID)
-                size += len(held[-1])
-                if size >= SHARD_TOKENS:
+            for rows in slices(batch, "text", STEP_BYTES):
+                ids, at = encoder.documents(rows["text"], end_id)
+                held.append((pc.fill_null(rows["doc_id"], NO_ID).to_numpy(), np.diff(at), ids))
+                if sum(len(x[2]) for x in held) >= SHARD_TOKENS:
                     flush()
-                    size = 0
         if held:
             flush()
         if files:

@@ -46,6 +46,7 @@ def texts() -> dict[int, str | None]:
         13: "long " * 3000,
         14: f"日本語 {INVENTED} é\x1cq " + "z" * 3000,
         15: near,
+        16: "a  <|endoftext|>\n\n<|startoftext|> b",
     }
 
 

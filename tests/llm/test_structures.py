@@ -1,5 +1,6 @@
 """Wavelet matrix, packing plan, loser tree and word hashes, against plain lists."""
 
+import os
 import random
 import re
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lectern.llm import encoding
 from lectern.llm.packing_plan import plan
 from lectern.llm.warc import merge_runs
 from lectern.llm.wavelet import from_bytes, to_bytes
@@ -61,3 +63,21 @@ def test_words_and_hashes():
         for word, value in zip(found, words.hashes[own].tolist(), strict=True):
             assert hashes.setdefault(word, value) == value
     assert len(set(hashes.values())) == len(hashes)
+
+
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_library(vocabulary, monkeypatch):
+    from tokenizers import Tokenizer
+
+    # Little room, so that the encoder forgets between steps.
+    monkeypatch.setattr(encoding, "STEP_BYTES", 1000)
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 5000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
+    library, encoder, rng = Tokenizer.from_file(path), encoding.Encoder(path), random.Random(7)
+    parts = [*"ab Zé\n\t .,!'日\u2003\xa0\u0301×ßΣ1²\x1c\x85<|>🙂", "  ", " don't", "<|endoftext|>", " Straße", "$$$"]
+    texts = [None, "", "x" * 5000, *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000))]
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    ids, at = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == want
+    assert encoder.count(pa.array(texts)).tolist() == list(map(len, want))
+    assert encoder.encode(pa.array([], pa.string()))[1].tolist() == [0]
