@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lectern.llm import (
@@ -17,6 +18,7 @@ from lectern.llm import (
     passages,
     quality,
     secrets,
+    token_counts,
     token_files,
 )
 
@@ -177,6 +179,23 @@ def test_token_files_read_back(docs, nothing, scratch_dir):
     assert token_files.write_token_files(nothing, path, 2, scratch_dir).count() == 0
 
 
+def test_token_counts(docs, nothing):
+    from tokenizers import Tokenizer
+
+    path = vocabulary("byte_bpe_50k.json")
+    tokenizer, want = Tokenizer.from_file(path), []
+    for i, t in sorted(texts().items()):
+        n = len(tokenizer.encode(t or "", add_special_tokens=False).ids)
+        want.append((i, len((t or "").encode()), n, n > 100))
+    assert rows(token_counts.count_tokens(docs, path, 100)) == want
+    assert token_counts.count_tokens(nothing, path).count() == 0
+    long = pa.array([None, "ab cd é, " * 50, "", "x" * 999, "a\u3000b " * 40])
+    parts, owner = token_counts.split_long(long, 64)
+    joined = ["".join(p for p, o in zip(parts.to_pylist(), owner, strict=True) if o == i) for i in range(5)]
+    assert joined == [t or "" for t in long.to_pylist()]
+    assert max(len(p.encode()) for p, o in zip(parts.to_pylist(), owner, strict=True) if o != 3) < 80
+
+
 def test_packed_sequences(docs, nothing):
     from tokenizers import Tokenizer
 
