@@ -4,8 +4,8 @@ A landed message has a body like ``Title{key=value, key=value}``.  Decoding is
 a handful of regular-expression and higher-order array expressions, so it runs
 in the JVM over whole partitions of the landing log, batch or streaming alike.
 
-Grammar: the title is the text before the first ``{``; the content runs to the
-first ``}`` after it.  Content splits on comma-plus-space and every piece must
+Grammar: the title is the text before the first ``{``; the content runs from
+there to the first ``}`` of the body and is empty if that stands before the ``{``.  Content splits on comma-plus-space and every piece must
 hold exactly one ``=``.  Keys and values are stripped of white space, quotes
 stay, and the last of a repeated key wins.
 """
@@ -62,7 +62,7 @@ def _fields_map(keys: Column, vals: Column) -> Column:
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``message_id, queue, frame, received_at, title, fields, ok, reason`` per landed row.
 
-    ERROR frames get reason ``error_frame``; a body without ``{`` followed by
+    ERROR frames get reason ``error_frame``; a body without ``{`` or without
     ``}`` gets ``no_braces``; a piece without exactly one ``=`` (an empty
     content is one empty piece) gets ``bad_field``.  ``keep`` names further
     input columns to carry along.
@@ -72,10 +72,9 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     once, however many later expressions read it.
     """
     body = F.col("body")
-    open_at = F.instr(body, "{")
-    after = body.substr(open_at + 1, F.lit(2**31 - 1))
-    braced = (open_at > 0) & (F.instr(after, "}") > 0)
-    pieces = F.split(F.substring_index(after, "}", 1), ", ", -1)
+    open_at, close_at = F.instr(body, "{"), F.instr(body, "}")
+    braced = (open_at > 0) & (close_at > 0)
+    pieces = F.split(body.substr(open_at + 1, F.greatest(close_at - open_at - 1, F.lit(0))), ", ", -1)
     well_formed = F.forall(pieces, lambda p: F.size(F.split(p, "=", -1)) == 2)
     reason = (
         F.when(F.col("frame") == "ERROR", F.lit("error_frame"))
@@ -122,11 +121,12 @@ def rating_bad_value() -> Column:
     )
 
 
-def catalog_rows(decoded: DataFrame) -> DataFrame:
+def catalog_rows(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``message_id, received_at, id, title, tags`` of accepted catalog-queue messages.
 
     The queue decides the row type.  Tags lose all leading and trailing
-    double quotes; a present non-integer id rejects the message.
+    double quotes; a present non-integer id rejects the message.  ``keep`` names
+    further columns to carry along.
     """
     rows = decoded.where(F.col("ok") & (F.col("queue") == ELEMENT_QUEUE))
     return rows.where(~catalog_bad_value()).select(
@@ -135,6 +135,7 @@ def catalog_rows(decoded: DataFrame) -> DataFrame:
         _field("element").try_cast("bigint").alias("id"),
         _field("name").alias("title"),
         F.regexp_replace(_field("tagsString"), r'^"+|"+$', "").alias("tags"),
+        *keep,
     )
 
 

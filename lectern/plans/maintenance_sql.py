@@ -11,7 +11,7 @@ __all__ = ["render"]
 _NEW_CATALOG = """
 new_catalog AS (
   SELECT TRY_CAST(f_element AS BIGINT) AS id, f_name AS title, regexp_replace(f_tags, '^"+|"+$', '', 'g') AS tags,
-         received_at, message_id
+         received_at, message_id, body
   FROM flagged WHERE ok AND queue = 'element' AND NOT bad_catalog
 )"""
 
@@ -49,13 +49,14 @@ MERGED_CATALOG_VIEW = (
     "WITH " + DECODED_CTE + "," + _NEW_CATALOG
     + """,
 ordered AS (
-  SELECT id, title, tags, 0 AS g, line_no AS t, '' AS s FROM book_catalog
+  SELECT id, title, tags, 0 AS g, line_no AS t, false AS x, '' AS s, '' AS b FROM book_catalog
   UNION ALL
-  SELECT id, title, tags, 1, coalesce(epoch_us(received_at), 9223372036854775807), coalesce(message_id, '')
+  SELECT id, title, tags, 1, coalesce(epoch_us(received_at), 9223372036854775807), message_id IS NULL,
+         coalesce(message_id, ''), body
   FROM new_catalog
 )
 SELECT id, title, tags, row_number() OVER (ORDER BY k) AS line_no
-FROM (SELECT id, title, tags, min((g, t, s)) AS k FROM ordered GROUP BY ALL)"""
+FROM (SELECT id, title, tags, min((g, t, x, s, b)) AS k FROM ordered GROUP BY ALL)"""
 )
 
 CONTINUOUS_MODEL_REFRESH_SQL = _over(MERGED_CATALOG_VIEW, "book_catalog", CONTENT_MODEL_BUILD_SQL)

@@ -18,9 +18,9 @@ def render(sql: str) -> str:
 DECODED_CTE = """
 staged AS (
   SELECT *,
-         regexp_matches(body, '^[^{]*\\{[^}]*\\}') AS braced,
+         contains(body, '{') AND contains(body, '}') AS braced,
          regexp_extract(body, '^([^{]*)\\{', 1) AS t,
-         string_split(regexp_extract(body, '^[^{]*\\{([^}]*)\\}', 1), ', ') AS pieces
+         string_split(regexp_extract(body, '^[^{}]*\\{([^}]*)\\}', 1), ', ') AS pieces
   FROM queue_messages
 ),
 reasoned AS (

@@ -27,9 +27,11 @@ NULL_TOKENS = (
 )
 
 # One field: a quoted part (text after its closing quote up to ';' stays in the
-# field), else a run of non-';'.
-FIELD_PATTERN = r'(?<=^|;)("[^"]*+(?:""[^"]*+)*"[^;]*|[^;]*)'
-QUOTED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*)"([^;]*)$'
+# field), else a run of non-';'.  If only doubled quotes follow an opening one,
+# the last pair closes the field.  Possessive quantifiers keep the matcher from
+# recursing once per quote.
+FIELD_PATTERN = r'(?s)(?<=^|;)("[^"]*+(?:""[^"]*+)*+"[^;]*+|".*"[^;]*+|[^;]*+)'
+QUOTED_PATTERN = r'(?s)^"(?:([^"]*+(?:""[^"]*+)*+)"([^;]*+)|(.*)(""[^";]*+))$'
 CSV_INT_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
 CSV_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -50,9 +52,9 @@ def unquote(field: Column) -> Column:
 
     Text after the closing quote is kept, appended to the unquoted part.
     """
-    inner = F.replace(F.regexp_extract(field, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
-    rest = F.regexp_extract(field, QUOTED_PATTERN, 2)
-    return F.when(field.rlike(QUOTED_PATTERN), F.concat(inner, rest)).otherwise(field)
+    closed, after, unclosed, last = [F.regexp_extract(field, QUOTED_PATTERN, i) for i in (1, 2, 3, 4)]
+    inner = F.replace(F.concat(closed, unclosed), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(QUOTED_PATTERN), F.concat(inner, after, F.substring(last, 2, 2**31 - 1))).otherwise(field)
 
 
 def null_if_token(field: Column) -> Column:

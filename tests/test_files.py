@@ -36,6 +36,20 @@ def test_readers_and_rejects(spark):
     }
 
 
+def test_quotes_in_fields(spark):
+    # Made-up lines: many doubled quotes, and quotes that close late, twice or never.
+    many = '""' * 50_000
+    lines = [f'1;"{many}";"{many}x', '2;"a;b""c"d;"e', '3;"a""b;c""', '4;"a;b""', '5;a"b;""']
+    up = spark.createDataFrame([(i, "d/book_names.csv", i + 2, t) for i, t in enumerate(lines)], SCHEMA)
+    assert {r.id: (r.title, r.tags) for r in read_uploaded_catalog(up).collect()} == {
+        1: ('"' * 50_000, '"' * 50_000 + "x"),
+        2: ('a;b"cd', '"e'),
+        3: ('a"b;c"', None),
+        4: ('a;b"', None),
+        5: ('a"b', None),
+    }
+
+
 def test_snapshot_round_trip(spark, scratch_dir):
     rows = [(1, 'semi;colon "q"', " padded "), (2, "", "NA"), (None, "multi", None), (3, "x", '"outer"')]
     df = spark.createDataFrame(rows, "id bigint, title string, tags string")

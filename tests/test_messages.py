@@ -6,10 +6,9 @@ from lectern.operators import messages as msg
 
 # Made-up landing rows for the test, shaped like broker frames.
 BODIES = [
-    ("m1", "element", "MESSAGE", "ElementMessage0{element=40217, name=Quiet Rivers, tagsString=sea,storm}"),
-    ("m2", "activities", "MESSAGE", "ActivityMessage0{element=40217, userId=40217, weight=10}"),
-    ("m3", "activities", "MESSAGE",
-     "BookmarkMessage1{status=lent, userId=u9, element=e7, rate=high, vol=ii, num=iv, page=last, comment='none yet'}"),
+    ("m1", "element", "MESSAGE", "Shelf update {tagsString=salt;wind, element=+31}"),
+    ("m2", "activities", "MESSAGE", "Mark{weight=2.5, userId=8, colour=}"),
+    ("m3", "activities", "MESSAGE", "Mark{userId=u8}"),
     ("m4", "element", "MESSAGE", 'E{element=7, name=x, tagsString="a,b"}'),
     ("m5", "activities", "MESSAGE", "A{element=1, element=2}"),
     ("m6", "activities", "MESSAGE", "A{ element = 3 , userId=4}"),
@@ -21,6 +20,9 @@ BODIES = [
     ("m12", "element", "ERROR", "E{element=1}"),
     ("m13", "activities", "MESSAGE", "A{element=0012, weight=NaN}"),
     ("m14", "activities", "MESSAGE", "A{element=5, weight=7.5.1}"),
+    ("m15", "element", "MESSAGE", "a}b{element=1}"),
+    ("m16", "element", "MESSAGE", "a}b{element=1"),
+    ("m17", "element", "MESSAGE", "a{element=1"),
 ]
 SCHEMA = "message_id string, queue string, frame string, headers map<string,string>, body string, received_at timestamp"
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -33,25 +35,26 @@ def landed(spark):
 
 def test_decode_reasons(spark):
     d = {r.message_id: r for r in msg.decode_messages(landed(spark)).collect()}
-    assert d["m1"].ok and d["m1"].title == "ElementMessage0"
-    assert d["m1"].fields == {"element": "40217", "name": "Quiet Rivers", "tagsString": "sea,storm"}
-    assert len(d["m3"].fields) == 8
+    assert d["m1"].ok and d["m1"].title == "Shelf update "
+    assert d["m1"].fields == {"tagsString": "salt;wind", "element": "+31"}
+    assert d["m2"].fields == {"weight": "2.5", "userId": "8", "colour": ""}
     assert d["m5"].fields == {"element": "2"}
     assert d["m6"].fields == {"element": "3", "userId": "4"}
     assert d["m7"].fields == {"name": "a"}
     assert [d[m].reason for m in ("m8", "m9", "m10", "m11", "m12")] == [
         "bad_field", "bad_field", "bad_field", "no_braces", "error_frame"
     ]
+    assert [d[m].reason for m in ("m15", "m16", "m17")] == ["bad_field", "bad_field", "no_braces"]
     assert d["m8"].fields is None and d["m8"].title is None
 
 
 def test_rows_and_dead_letters(spark):
     decoded = msg.decode_messages(landed(spark), keep=("body",))
     cats = {r.message_id: (r.id, r.title, r.tags) for r in msg.catalog_rows(decoded).collect()}
-    assert cats == {"m1": (40217, "Quiet Rivers", "sea,storm"), "m4": (7, "x", "a,b"), "m7": (None, "a", None)}
+    assert cats == {"m1": (31, None, "salt;wind"), "m4": (7, "x", "a,b"), "m7": (None, "a", None)}
     rates = {r.message_id: (r.book_id, r.user_id, r.rating, r.status) for r in msg.rating_rows(decoded).collect()}
     assert rates == {
-        "m2": (40217, 40217, 10.0, None),
+        "m2": (None, 8, 2.5, None),
         "m5": (2, None, None, None),
         "m6": (3, 4, None, None),
         "m13": (12, None, None, None),
@@ -60,6 +63,7 @@ def test_rows_and_dead_letters(spark):
     assert letters == {
         "m3": "bad_value", "m8": "bad_field", "m9": "bad_field", "m10": "bad_field",
         "m11": "no_braces", "m12": "error_frame", "m14": "bad_value",
+        "m15": "bad_field", "m16": "bad_field", "m17": "no_braces",
     }
 
 

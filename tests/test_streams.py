@@ -9,6 +9,9 @@ from lectern.operators import messages as msg
 from lectern.operators.merge import append_distinct
 from lectern.plans import maintenance as mt
 from lectern.plans.messages import queue_status_peek
+from lectern.sources import store
+from lectern.sources.parts import read_merged_snapshot
+from lectern.sources.snapshots import CATALOG_SNAPSHOT
 from lectern.streaming import jobs
 from lectern.streaming.runner import landing_stream, run_available
 
@@ -24,10 +27,10 @@ def message_rows(start, n):
     for i in range(start, start + n):
         ts = {"timestamp": str(1772323200000 + i * 60_000)}
         if i % 2:
-            body = f"ElementMessage{i}{{element={100 + i % 3}, name=book{i % 4}, tagsString=foo,bar{i % 2}}}"
+            body = f"Shelf{{name=book{i % 4}, tagsString=sea wind{i % 2}, element={100 + i % 3}}}"
             rows.append((f"id-{i}", "element", "MESSAGE", ts, body, T0 + dt.timedelta(minutes=i)))
         else:
-            body = f"ActivityMessage{i}{{element={100 + i % 5}, userId={i % 3}, weight={i % 10}}}"
+            body = f"Mark{{weight={i % 10}, element={100 + i % 5}, userId={i % 3}}}"
             rows.append((f"id-{i}", "activities", "MESSAGE", ts, body, T0 + dt.timedelta(minutes=i + 15)))
     rows.append((f"id-{start}", rows[0][1], "MESSAGE", rows[0][3], rows[0][4], None))
     rows.append((None, "element", "ERROR", {}, "broken", T0))
@@ -125,13 +128,65 @@ def test_merge_into_a_replaced_catalog(spark, scratch_dir):
     spark.createDataFrame(message_rows(0, 6), MSG_SCHEMA).write.parquet(os.path.join(landing, "queue_messages.parquet"))
     mt.catalog_message_merge(spark, landing, tables)
     # The second catalog holds a row that messages brought before, and drops it again later.
-    for rows in ([(900, "New", "x", 1), (101, "book1", "foo,bar1", 2)], [(901, "Newer", "y", 1)]):
+    for rows in ([(900, "New", "x", 1), (101, "book1", "sea wind1", 2)], [(901, "Newer", "y", 1)]):
         spark.createDataFrame(rows, CAT_SCHEMA).write.mode("overwrite").parquet(os.path.join(landing, "book_catalog.parquet"))
         merged = sorted(map(tuple, mt.catalog_message_merge(spark, landing, tables).collect()))
         assert merged == sorted(map(tuple, mt.catalog_message_merge(spark, landing).collect()))
         assert rows[0][:3] in merged and (100, "Old", "foo") not in merged
 
 
+def late_updates():
+    """Made-up catalog updates; later files bring earlier, repeated and anonymous ones."""
+    def update(message_id, minute, body):
+        at = None if minute is None else T0 + dt.timedelta(minutes=minute)
+        return message_id, "element", "MESSAGE", {}, f"Shelf{{{body}}}", at
+
+    return [
+        [update("b", 5, "element=1, name=A, tagsString=sea"), update("c", 9, "element=1, name=B, tagsString=salt wind")],
+        [update("a", 3, "element=1, name=B, tagsString=salt wind"), update("d", 4, "element=2, name=C, tagsString=sea")],
+        [update(None, 9, "element=2, name=D, tagsString=wind"), update("z", 9, "element=2, name=D, tagsString=salt wind")],
+        [update("y", None, "element=3, name=E, tagsString=sea"), update("y", None, "element=3, name=E, tagsString=a sea")],
+        [update("b", 5, "element=1, name=A, tagsString=sea")],
+    ]
+
+
+def test_batches_do_not_change_the_content_model(spark, scratch_dir):
+    landing = base_tables(spark, scratch_dir)
+    work = os.path.join(scratch_dir, "several")
+    for n, rows in enumerate(late_updates()):
+        land(spark, scratch_dir, str(n), rows, MSG_SCHEMA, "queue_messages")
+        several = mt.continuous_model_refresh(spark, landing, work)
+    at_once = mt.continuous_model_refresh(spark, landing, os.path.join(scratch_dir, "once"))
+    assert sorted(map(tuple, several.collect())) == sorted(map(tuple, at_once.collect()))
+    tables = [mt.stored_catalog(spark, os.path.join(scratch_dir, w, "store"), landing) for w in ("several", "once")]
+    assert sorted(map(tuple, tables[0].collect())) == sorted(map(tuple, tables[1].collect()))
+    order = [(r.id, r.title, r.tags) for r in tables[0].where("ord.g = 1").orderBy("ord").collect()]
+    assert order == [
+        (1, "B", "salt wind"), (2, "C", "sea"), (1, "A", "sea"), (2, "D", "salt wind"), (2, "D", "wind"), (3, "E", "a sea"), (3, "E", "sea"),
+    ]
+
+
+def test_a_merge_writes_its_new_rows_only(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    books = spark.range(20_000).selectExpr("id", "concat('title ', id) title", "'sea' tags", "id line_no")
+    books.write.parquet(os.path.join(landing, "book_catalog.parquet"))
+    tables, want = os.path.join(scratch_dir, "tables"), {(r.id, r.title, r.tags) for r in books.collect()}
+    for n in range(6):
+        # Made-up updates: one new book, one known from before, and one stored from the start.
+        own = [(900_000 + n, f"new {n}", "x"), (900_000 + n // 2, f"new {n // 2}", "x"), (n, f"title {n}", "sea")]
+        rows = [(f"{n}{i}", "element", "MESSAGE", {}, f"S{{element={b}, name={t}, tagsString={g}}}", T0) for i, (b, t, g) in enumerate(own)]
+        folder = os.path.join(scratch_dir, f"landed-{n}")
+        spark.createDataFrame(rows, MSG_SCHEMA).write.parquet(folder)
+        decoded = msg.decode_messages(spark.read.parquet(folder), keep=("body",))
+        merged = mt.merge_messages(spark, tables, landing, CATALOG_SNAPSHOT, decoded)
+        want |= set(own)
+        assert sorted(map(tuple, merged.collect())) == sorted(want)
+    version = store.latest(spark, tables, CATALOG_SNAPSHOT)
+    parts = [p["n"] for p in version.meta["parts"]]
+    assert parts[0] == 20_001 and sum(parts[1:]) < 20 and len(parts) < 6
+    assert sorted(map(tuple, read_merged_snapshot(spark, version, CATALOG_SNAPSHOT).collect())) == sorted(want)
+
+
 def test_discarded_messages_are_never_merged(spark, scratch_dir):
     landing = base_tables(spark, scratch_dir)
     work = os.path.join(scratch_dir, "queues")
