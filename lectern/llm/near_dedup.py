@@ -106,12 +106,13 @@ def signatures(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"],
+                    part["text_digest"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s, digest_size=16).hexdigest() for s in sets]),
                     pa.ListArray.from_arrays(np.arange(0, bands * len(sets) + 1, bands, dtype=np.int32), keys.view(np.int64).ravel()),
                     pa.array([p.tobytes() for p in planes], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "set_digest", "bands", "bits"],
+                names=["doc_id", "text_digest", "n_shingles", "set_digest", "bands", "bits"],
             )
 
 
@@ -155,7 +156,7 @@ def links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], bits: np.nd
 
 
 def link_clusters(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Runs ``links`` on each run of rows of the same unit; a unit may span batches."""
+    """Runs ``links`` on each run of rows of the same unit, which may span batches; a class counts once."""
     unit, rows = None, []
 
     def close() -> pa.RecordBatch:
@@ -166,39 +167,44 @@ def link_clusters(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
 
     for batch in batches:
         units = zip(*(batch[c].to_pylist() for c in ("cluster", "a", "b")), strict=True)
-        values = zip(*(batch[c].to_pylist() for c in ("doc_id", "side", "shingles", "bits")), strict=True)
+        values = zip(*(batch[c].to_pylist() for c in ("class_id", "side", "shingles", "bits")), strict=True)
         for key, row in zip(units, values, strict=True):
             if key != unit:
                 if len(rows) > 1:
                     yield close()
                 unit, rows = key, []
-            rows.append(row)
+            if not rows or rows[-1][0] != row[0]:
+                rows.append(row)
     if len(rows) > 1:
         yield close()
 
 
 def candidate_clusters(classes: DataFrame) -> DataFrame:
     """``node, component``: classes connected through shared band keys."""
-    keys = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    keys = classes.select("class_id", F.explode("bands").alias("band"))
+    shared = keys.groupBy("band").agg(F.min("class_id").alias("leader"), F.max("class_id").alias("last"))
     shared = materialize(shared.where("leader < last").select("band", "leader"))
-    stars = keys.join(shared, "band").where("doc_id != leader").select(F.col("doc_id").alias("src"), F.col("leader").alias("dst"))
+    stars = keys.join(shared, "band").where("class_id != leader").select(F.col("class_id").alias("src"), F.col("leader").alias("dst"))
     return connected_components(stars.distinct())
 
 
-def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every document.
+def mark_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, text_digest, n_shingles, component_id, kept`` for every row of ``docs``.
 
     Two documents are linked if their sets of ``size``-word shingles share at
     least ``percent`` of their union; a component is everything connected by
     links, named after its smallest id, which is the document that stays.
 
-    Texts without words, or null, are linked with nothing.  Rows without an id
-    stay and have no component.  Rows that repeat an id count as that document.
+    Texts without words, or null, are linked with nothing and stay.  Rows that
+    share an id, or have none, are documents of their own, told apart by their
+    texts: of a component's rows with the smallest id the one with the smallest
+    text digest stays, and rows without an id go before those with one.  Rows equal
+    in id and text stay or go together.  An empty table gives an empty result.
     A cluster with more than a million shingles is compared in parts, every
     part with every other, so no task holds a whole large cluster.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_digest")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", digest)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return signatures(batches, size, percent)
@@ -207,24 +213,27 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         for batch in batches:
             for part in slices(batch, "text"):
                 packed = pa.array([s.tobytes() for s in shingle_sets(part["text"], size)], pa.binary())
-                kept = [part.column(c) for c in ("doc_id", "cluster", "parts", "bits")]
-                yield pa.RecordBatch.from_arrays([*kept, packed], ["doc_id", "cluster", "parts", "bits", "shingles"])
+                kept = [part.column(c) for c in ("class_id", "cluster", "parts", "bits")]
+                yield pa.RecordBatch.from_arrays([*kept, packed], ["class_id", "cluster", "parts", "bits", "shingles"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return link_clusters(batches, percent)
 
-    signed = materialize(
-        texts.mapInArrow(sign, "doc_id long, n_shingles long, set_digest string, bands array<long>, bits binary")
+    signed = texts.mapInArrow(
+        sign, "doc_id long, text_digest string, n_shingles long, set_digest string, bands array<long>, bits binary"
     )
-    usable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    members = materialize(attach_group_values(signed.where(usable), "set_digest", {"class_id": F.min("doc_id")}))
-    classes = members.where("doc_id = class_id")
-    clusters = candidate_clusters(classes).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    clustered = classes.join(clusters, "doc_id").select("doc_id", "cluster", "n_shingles", "bits").dropDuplicates(["doc_id"])
+    signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
+    usable = F.col("n_shingles") > 0
+    members = materialize(attach_group_values(signed.where(usable), "set_digest", {"class_id": F.min("row")}))
+    classes = members.where("row = class_id")
+    clusters = candidate_clusters(classes).select(F.col("node").alias("class_id"), F.col("component").alias("cluster"))
+    clustered = classes.join(clusters, "class_id").select("class_id", "doc_id", "text_digest", "cluster", "n_shingles", "bits")
     sizes = clustered.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("parts"))
     wanted = materialize(clustered.join(sizes, "cluster").drop("n_shingles"))
-    full = texts.join(wanted, "doc_id").mapInArrow(sets, "doc_id long, cluster long, parts int, bits binary, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_digest"] == wanted["text_digest"])
+    full = texts.join(wanted, same).select("class_id", "cluster", "parts", "bits", "text")
+    full = full.mapInArrow(sets, "class_id long, cluster long, parts int, bits binary, shingles binary")
+    own = F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int")
     pairs = (
         full.withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -232,21 +241,37 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         .withColumn("b", F.greatest("own", "other"))
         .withColumn("side", (F.col("own") > F.col("a")).cast("int"))
         .repartition("cluster", "a", "b")
-        .sortWithinPartitions("cluster", "a", "b", "doc_id")
-        .select("cluster", "a", "b", "doc_id", "side", "shingles", "bits")
+        .sortWithinPartitions("cluster", "a", "b", "class_id")
+        .select("cluster", "a", "b", "class_id", "side", "shingles", "bits")
         .mapInArrow(link, "src long, dst long")
     )
     components = connected_components(materialize(pairs)).select(F.col("node").alias("class_id"), "component")
-    placed = members.select("doc_id", "n_shingles", "class_id").join(components, "class_id", "left")
-    placed = placed.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
-    alone = signed.where(~F.coalesce(usable, F.lit(False))).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return placed.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_digest")
+    placed = members.join(components, "class_id", "left").select(
+        "doc_id", "text_digest", "n_shingles", F.coalesce("component", "class_id").alias("component"), place.alias("place")
+    )
+    placed = attach_group_values(materialize(placed), "component", {"first": F.min("place")}).select(
+        "doc_id", "text_digest", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("place") == F.col("first")).alias("kept")
+    )
+    alone = signed.where(~usable).select("doc_id", "text_digest", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return placed.unionByName(alone)
+
+
+def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row; see ``mark_near_duplicates``."""
+    return mark_near_duplicates(docs, size, percent).drop("text_digest")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns unchanged."""
-    gone = near_duplicates(docs, size, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_dropped"], "left_anti")
+    """``docs`` with one document of each group of near duplicates, all columns unchanged.
+
+    Null texts, repeated rows, ties and empty tables are treated as
+    ``mark_near_duplicates`` says.
+    """
+    gone = mark_near_duplicates(docs, size, percent).where(~F.col("kept"))
+    gone = gone.select(F.col("doc_id").alias("_dropped"), F.col("text_digest").alias("_digest")).distinct()
+    same = docs["doc_id"].eqNullSafe(gone["_dropped"]) & (F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == gone["_digest"])
+    return docs.join(gone, same, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

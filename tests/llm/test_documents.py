@@ -144,6 +144,20 @@ def test_near_duplicates_at_half_of_all_shingles(spark):
     assert rows(found) == [(i, i - i % 2) for i in range(80)]
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    words = [" ".join(f"{t}{i}" for i in range(60)) for t in "abc"]
+    held = [
+        (5, words[0] + " x"), (5, words[1]), (4, words[0]), (None, words[1] + " y"), (None, words[2]),
+        (None, words[0] + " z"), (7, words[2]), (7, words[2]), (8, None), (8, ""), (9, "own text"),
+    ]
+    docs = spark.createDataFrame(held, "doc_id long, text string")
+    left = [(4, words[0]), (5, words[1]), (7, words[2]), (7, words[2]), (8, None), (8, ""), (9, "own text")]
+    assert sorted(map(tuple, near_dedup.drop_near_duplicates(docs).collect()), key=str) == sorted(left, key=str)
+    found = near_dedup.near_duplicates(docs, 5, 80).select("component_id").collect()
+    assert sorted(r.component_id for r in found) == [4, 4, 4, 5, 5, 7, 7, 7, 8, 8, 9]
+    assert near_dedup.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_links_across_two_parts_of_a_cluster():
     sets = [np.arange(100, dtype=np.uint64) + shift for shift in (0, 3, 6, 500)]
     bits = np.zeros((4, 48), np.uint8)
