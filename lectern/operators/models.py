@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.similarity import RANK_DECIMALS, content_pair_scores, rank_neighbors, rating_pair_distances
+from lectern.operators.similarity import (
+    RANK_DECIMALS,
+    best_content_scores,
+    content_pair_scores,
+    rank_neighbors,
+    rating_pair_distances,
+)
 from lectern.operators.text import book_count, tag_terms, term_document_frequency, tfidf_weights
 from lectern.sources.workdir import materialize
 
@@ -36,7 +42,8 @@ def content_neighbors(clean: DataFrame, k: int = CONTENT_K, queries: DataFrame |
     is written once to the checkpoint folder rather than recomputed per branch.
     """
     books = materialize(clean.select("id", "tags"))
-    scores = content_pair_scores(materialize(content_weights(books)), queries=queries)
+    weights = materialize(content_weights(books))
+    scores = best_content_scores(weights, k) if queries is None else content_pair_scores(weights, queries=queries)
     owners = None if queries is None else queries.select(F.col("id").alias("book_id"))
     return rank_neighbors(
         scores, books, k, "score", descending=True, pad_value=0.0, item="id", queries=owners, behind_pads=False
@@ -58,7 +65,8 @@ def knn_neighbors(
     rounded = F.round("distance", RANK_DECIMALS)
     order = Window.partitionBy("book_id").orderBy(rounded, "rec_id")
     pairs = rating_pair_distances(matrix, queries=queries).select("book_id", "rec_id", "distance")
-    ranked = pairs.withColumn("place", F.row_number().over(order))
-    pairs = materialize(ranked.where((F.col("place") <= k) | (rounded > 1)).drop("place"))
+    # Two branches over one grouped shuffle: the plain rank filter lets Spark cut each book's pairs before they travel.
+    near = pairs.where(rounded <= 1).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    pairs = materialize(near.drop("place").unionByName(pairs.where(rounded > 1)))
     books = matrix.select("book_id").distinct()
     return rank_neighbors(pairs, books, k, "distance", descending=False, pad_value=1.0, queries=queries)

@@ -122,6 +122,84 @@ def content_pair_scores(weights: DataFrame, queries: DataFrame | None = None) ->
     return pairs.select(F.col("a").alias("book_id"), F.col("b").alias("rec_id"), F.col("dot").alias("score"))
 
 
+def dots_of_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``a, b, dot`` over ``vectors`` (``item, dim, value``) for the given pairs that share a dimension."""
+    left = vectors.select(F.col("item").alias("a"), "dim", F.col("value").alias("va"))
+    right = vectors.select(F.col("item").alias("b"), "dim", F.col("value").alias("vb"))
+    shared = pairs.select("a", "b").join(left, "a").join(right, ["b", "dim"])
+    return shared.groupBy("a", "b").agg(F.sum(F.col("va") * F.col("vb")).alias("dot"))
+
+
+def promising_pair_dots(vectors: DataFrame, crowd: Column, k: int, trust: float = 1.0) -> DataFrame:
+    """``a, b, dot, complete``: dot products of the pairs that can be among the ``k`` best of ``a``.
+
+    ``vectors`` is ``item, dim, value`` with non-negative values of unit length
+    per item.  Dimensions with more than ``crowd`` items are crowded, and only the
+    others are joined.  That gives each pair a partial dot product; what the
+    crowded ones could add is at most the product of both vectors' lengths in
+    them.  A pair is promising if its partial product plus the share ``trust`` of
+    that bound reaches the item's ``k``-th best partial product.  Promising pairs
+    are then scored over all dimensions.
+
+    ``complete`` says that no pair which shares crowded dimensions only can reach
+    that product either: with ``trust=1`` such an item has all of its ``k`` best
+    pairs here.  Items with fewer than ``k`` partial products are left out.
+    """
+    sizes = vectors.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    sized = materialize(vectors.join(sizes.withColumn("crowded", F.col("n") > crowd), "dim").drop("n"))
+    crowded = sized.where("crowded")
+    reach = crowded.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("reach"))
+    light = sized.where(~F.col("crowded")).join(reach, "item", "left").fillna(0.0, ["reach"])
+    pairs = sparse_pair_dots(light, "item", "dim", "value", carry="reach")
+    best_first = Window.partitionBy("a").orderBy(F.desc("dot")).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    # Values that round to the same rank as the k-th one count as reaching it.
+    wanted = F.nth_value("dot", k).over(best_first) - 2 * 10**-RANK_DECIMALS
+    possible = F.col("dot") + F.lit(trust) * F.col("carry_a") * F.col("carry_b")
+    found = pairs.withColumn("wanted", wanted).where(possible >= F.col("wanted"))
+    found = materialize(found.select("a", "b", "dot", (F.col("carry_a") < F.col("wanted")).alias("complete")))
+    rest = dots_of_pairs(found, crowded).withColumnRenamed("dot", "rest")
+    return found.join(rest, ["a", "b"], "left").select(
+        "a", "b", (F.col("dot") + F.coalesce("rest", F.lit(0.0))).alias("dot"), "complete"
+    )
+
+
+def best_content_scores(weights: DataFrame, k: int, crowd: int = HOT_DIMENSION) -> DataFrame:
+    """As ``content_pair_scores``, without most pairs that can't be among the ``k`` best of ``book_id``.
+
+    If no term has more than ``crowd`` books, all pairs are cheap and come back.
+    Otherwise very common terms are only looked at for pairs that other terms
+    make promising; books for which that might miss a pair take the full join.
+    ``weights`` is read several times and should be stored.
+    """
+    most = weights.groupBy("term").count().agg(F.max("count")).first()[0] or 0
+    if most <= crowd:
+        return content_pair_scores(weights)
+    vectors = weights.select(F.col("id").alias("item"), F.col("term").alias("dim"), F.col("weight").alias("value"))
+    found = materialize(promising_pair_dots(vectors, F.lit(crowd), k).where("complete"))
+    done = found.select(F.col("a").alias("id")).distinct()
+    others = materialize(weights.select("id").distinct().join(done, "id", "left_anti"))
+    scored = found.select(F.col("a").alias("book_id"), F.col("b").alias("rec_id"), F.col("dot").alias("score"))
+    return scored.unionByName(content_pair_scores(weights, queries=others))
+
+
+def similar_pairs(vectors: DataFrame, least: float) -> DataFrame:
+    """``a, b, dot`` with ``a < b`` for all pairs whose dot product is at least ``least`` (above 0).
+
+    ``vectors`` is ``item, dim, value``, of unit length per item, and stored.
+    Dimensions are ordered from rare to common.  Leaving out an item's last ones
+    while their length stays under ``least`` loses no pair: what two vectors share
+    there alone can't reach it.  Only the dimensions before are joined.
+    """
+    sizes = vectors.groupBy("dim").agg(F.count(F.lit(1)).alias("n"))
+    common_first = Window.partitionBy("item").orderBy(F.desc("n"), "dim").rowsBetween(Window.unboundedPreceding, 0)
+    length = F.sqrt(F.sum(F.col("value") * F.col("value")).over(common_first))
+    kept = vectors.join(sizes, "dim").withColumn("length", length).where(F.col("length") >= least - 1e-9)
+    candidates = sparse_pair_dots(kept.where("n > 1").select("item", "dim", "value"), "item", "dim", "value")
+    return dots_of_pairs(candidates.where("a < b"), vectors).where(F.col("dot") >= least)
+
+
 def cosine_distance(dot: Column, norm_a: Column, norm_b: Column) -> Column:
     """1 - cos, clipped to [0, 2]; 1 when either vector is zero."""
     raw = F.lit(1.0) - dot / (norm_a * norm_b)
