@@ -184,8 +184,12 @@ def candidate_clusters(classes: DataFrame) -> DataFrame:
     keys = classes.select("class_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("class_id").alias("leader"), F.max("class_id").alias("last"))
     shared = materialize(shared.where("leader < last").select("band", "leader"))
-    stars = keys.join(shared, "band").where("class_id != leader").select(F.col("class_id").alias("src"), F.col("leader").alias("dst"))
-    return connected_components(stars.distinct())
+    # A class hangs on the first of its leaders, and so do its other leaders, which are the same for many classes.
+    leaders = keys.join(shared, "band").groupBy("class_id").agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
+    dst = F.col("leaders")[0].alias("dst")
+    edges = leaders.select(F.col("class_id").alias("src"), dst)
+    edges = edges.unionByName(leaders.select(F.explode("leaders").alias("src"), dst).distinct())
+    return connected_components(edges.where("src != dst"))
 
 
 def mark_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
