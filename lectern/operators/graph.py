@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from lectern.sources.workdir import materialize
 
+SALTS = 8
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: the smallest node id reachable from each node.
@@ -28,7 +30,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         own = labels.withColumn("old", F.col("label"))
         spread = offered.withColumn("old", F.lit(None).cast("long")).unionByName(own)
         spread = spread.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        hop = spread.alias("s").join(spread.alias("t"), F.col("s.label") == F.col("t.node"), "left")
+        # Most nodes of a large component share one label, so they look it up in several tasks.  A label that
+        # keeps its own label leads nowhere and isn't repeated for them.
+        from_here = spread.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)))
+        ahead = spread.where("label < node").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        same = (F.col("s.label") == F.col("t.node")) & (F.col("s.salt") == F.col("t.salt"))
+        hop = from_here.alias("s").join(ahead.alias("t"), same, "left")
         label = F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
         new = materialize(hop.select(F.col("s.node").alias("node"), label.alias("label"), (label != F.col("s.old")).alias("moved")))
         moved = new.agg(F.sum(F.col("moved").cast("long"))).first()[0] or 0
