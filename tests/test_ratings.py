@@ -150,3 +150,23 @@ def test_pivot_for_a_few_users(spark):
     assert (wide[1]["10"], wide[1]["11"]) == (5.0, 3.0)
     assert (wide[2]["10"], wide[2]["11"]) == (10.0, 6.0)
     assert (wide[6]["10"], wide[6]["11"]) == (-2.0, 0.0)
+
+
+def test_stored_rating_model_is_reused_until_its_source_changes(spark, scratch_dir):
+    from lectern.plans.ratings import knn_model_load_or_build
+    from lectern.sources import store
+
+    marks, models = f"{scratch_dir}/shelf_marks.parquet", f"{scratch_dir}/models"
+
+    def served(rating, force=False):
+        if rating:
+            rows = [(1, 7, rating, "read"), (2, 7, 3.0, None)]
+            table = "book_id bigint, user_id bigint, rating double, status string"
+            spark.createDataFrame(rows, table).write.mode("overwrite").parquet(marks)
+        model = knn_model_load_or_build(spark, scratch_dir, models, force)
+        return {(r.book_id, r.rating) for r in model.collect()}, len(store.versions(spark, models, "knn_model"))
+
+    assert served(5.0) == ({(1, 5.0), (2, 3.0)}, 1)
+    assert served(None) == ({(1, 5.0), (2, 3.0)}, 1)
+    assert served(None, force=True) == ({(1, 5.0), (2, 3.0)}, 2)
+    assert served(8.0) == ({(1, 8.0), (2, 3.0)}, 3)
