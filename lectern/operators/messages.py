@@ -59,6 +59,12 @@ def _fields_map(keys: Column, vals: Column) -> Column:
     return F.map_from_arrays(distinct_keys, last_vals)
 
 
+def _content_pieces(body: Column) -> Column:
+    """The content between the braces, split on comma-plus-space."""
+    open_at, close_at = F.instr(body, "{"), F.instr(body, "}")
+    return F.split(body.substr(open_at + 1, F.greatest(close_at - open_at - 1, F.lit(0))), ", ", -1)
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``message_id, queue, frame, received_at, title, fields, ok, reason`` per landed row.
 
@@ -72,9 +78,8 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     once, however many later expressions read it.
     """
     body = F.col("body")
-    open_at, close_at = F.instr(body, "{"), F.instr(body, "}")
-    braced = (open_at > 0) & (close_at > 0)
-    pieces = F.split(body.substr(open_at + 1, F.greatest(close_at - open_at - 1, F.lit(0))), ", ", -1)
+    braced = (F.instr(body, "{") > 0) & (F.instr(body, "}") > 0)
+    pieces = _content_pieces(body)
     well_formed = F.forall(pieces, lambda p: F.size(F.split(p, "=", -1)) == 2)
     reason = (
         F.when(F.col("frame") == "ERROR", F.lit("error_frame"))
@@ -99,6 +104,37 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
+def repair_fields(decoded: DataFrame) -> DataFrame:
+    """Reads ``bad_field`` rows again, taking ', ' and '=' inside a value as part of it.
+
+    ``decoded`` must have ``body``; the columns stay.  A piece without ``=``
+    continues the value before it, and a piece with several is split at its first.
+    Where the first piece has none there is no value to continue, and the row
+    stays as it is.
+    """
+    rows = decoded.where(F.col("reason") == "bad_field").withColumn("_pieces", _content_pieces(F.col("body")))
+    places = F.filter(F.sequence(F.lit(1), F.size("_pieces")), lambda i: F.contains(F.element_at("_pieces", i), F.lit("=")))
+    rows = rows.withColumn("_starts", places)
+    end = F.size("_pieces") + 1
+
+    def field(start: Column, n: Column) -> Column:
+        following = F.coalesce(F.get("_starts", n + 1), end)
+        return F.array_join(F.slice("_pieces", start, following - start), ", ")
+
+    rows = rows.withColumn("_fields", F.transform("_starts", field))
+    rows = rows.withColumn("_keys", _piece_keys(F.col("_fields"))).withColumn(
+        "_vals", F.transform("_fields", lambda f: _strip(f.substr(F.instr(f, "=") + 1, F.length(f))))
+    )
+    found = F.coalesce(F.get("_starts", F.lit(0)) == 1, F.lit(False))
+    repaired = {
+        "title": F.when(found, F.substring_index("body", "{", 1)),
+        "fields": F.when(found, _fields_map(F.col("_keys"), F.col("_vals"))),
+        "ok": found,
+        "reason": F.when(~found, F.col("reason")),
+    }
+    return rows.select(*[repaired[c].alias(c) if c in repaired else c for c in decoded.columns])
+
+
 def _field(name: str) -> Column:
     return F.col("fields").getItem(name)
 

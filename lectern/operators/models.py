@@ -50,6 +50,16 @@ def content_neighbors(clean: DataFrame, k: int = CONTENT_K, queries: DataFrame |
     )
 
 
+def rankable_distances(pairs: DataFrame, k: int) -> DataFrame:
+    """Stores what ranking needs of ``book_id, rec_id, distance``: each book's ``k`` nearest and all beyond distance 1."""
+    rounded = F.round("distance", RANK_DECIMALS)
+    order = Window.partitionBy("book_id").orderBy(rounded, "rec_id")
+    pairs = pairs.select("book_id", "rec_id", "distance")
+    # Two branches over one grouped shuffle: the plain rank filter lets Spark cut each book's pairs before they travel.
+    near = pairs.where(rounded <= 1).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return materialize(near.drop("place").unionByName(pairs.where(rounded > 1)))
+
+
 def knn_neighbors(
     matrix: DataFrame, k: int = KNN_K, queries: DataFrame | None = None, materialized: bool = False
 ) -> DataFrame:
@@ -62,11 +72,6 @@ def knn_neighbors(
     """
     if not materialized:
         matrix = materialize(matrix)
-    rounded = F.round("distance", RANK_DECIMALS)
-    order = Window.partitionBy("book_id").orderBy(rounded, "rec_id")
-    pairs = rating_pair_distances(matrix, queries=queries).select("book_id", "rec_id", "distance")
-    # Two branches over one grouped shuffle: the plain rank filter lets Spark cut each book's pairs before they travel.
-    near = pairs.where(rounded <= 1).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-    pairs = materialize(near.drop("place").unionByName(pairs.where(rounded > 1)))
+    pairs = rankable_distances(rating_pair_distances(matrix, queries=queries), k)
     books = matrix.select("book_id").distinct()
     return rank_neighbors(pairs, books, k, "distance", descending=False, pad_value=1.0, queries=queries)

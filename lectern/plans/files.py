@@ -56,6 +56,31 @@ def _quarantine(uploads: DataFrame, vdir: str) -> None:
     upload_rejects(uploads).write.parquet(f"{vdir}/rejects")
 
 
+def _clean_upload(uploads: DataFrame) -> DataFrame:
+    """The cleaned catalog of all uploaded catalog files."""
+    rows = read_uploaded_catalog(uploads).withColumn("ord", F.struct("file_name", "line_no"))
+    return cat.clean_catalog(rows, order_by="ord")
+
+
+def upload_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the uploaded catalog files would add to, drop from or change in the stored catalog; nothing is stored."""
+    old, new = [
+        clean.select("id", F.col("title").alias(f"{age}_title"), F.col("tags").alias(f"{age}_tags"))
+        for age, clean in (
+            ("old", cat.clean_catalog(read_catalog(spark, data_dir))),
+            ("new", _clean_upload(read_uploads(spark, data_dir))),
+        )
+    ]
+    differs = (F.col("old_title") != F.col("new_title")) | (F.col("old_tags") != F.col("new_tags"))
+    change = (
+        F.when(F.col("old_title").isNull(), "added")
+        .when(F.col("new_title").isNull(), "dropped")
+        .when(differs, "changed")
+        .otherwise("same")
+    )
+    return old.join(new, "id", "full").select("id", change.alias("change"), "old_title", "new_title", "old_tags", "new_tags")
+
+
 def upload_content_model_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Start-up path: the content model built straight from the uploaded catalog files.
 
@@ -64,8 +89,7 @@ def upload_content_model_build(spark: SparkSession, data_dir: str, store_dir: st
     """
     root = store_dir or store.default_store(spark, data_dir)
     uploads = read_uploads(spark, data_dir)
-    rows = read_uploaded_catalog(uploads).withColumn("ord", F.struct("file_name", "line_no"))
-    clean = cat.clean_catalog(rows, order_by="ord")
+    clean = _clean_upload(uploads)
     vdir, _ = store.new_version(spark, root, "upload_content_model")
     _quarantine(uploads, vdir)
     content_neighbors(clean, CONTENT_K).write.parquet(f"{vdir}/neighbors")

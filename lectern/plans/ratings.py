@@ -9,8 +9,9 @@ from lectern.operators import catalog as cat
 from lectern.operators import messages as msg
 from lectern.operators import ratings as rt
 from lectern.operators.approx import approx_knn_neighbors as approx_knn
-from lectern.operators.models import CONTENT_K, KNN_K, content_neighbors, knn_neighbors
-from lectern.operators.similarity import RANK_DECIMALS, rating_pair_distances as pair_distances
+from lectern.operators.models import CONTENT_K, KNN_K, content_neighbors, content_weights, knn_neighbors
+from lectern.operators.requests import attach_titles
+from lectern.operators.similarity import RANK_DECIMALS, content_pair_scores, rating_pair_distances as pair_distances
 from lectern.operators.text import tag_terms
 from lectern.sources import store
 from lectern.sources.tables import read_catalog, read_marks, read_messages
@@ -213,6 +214,33 @@ def user_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "rec_id", "score", "because_of")
 
 
+def combined_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per catalog book, the ``n`` best other books by the mean of tag similarity and rating similarity.
+
+    A book without ratings is listed by its tags alone, at half their score.
+    """
+    clean = materialize(cat.clean_catalog(read_catalog(spark, data_dir)).select("id", "title", "tags"))
+    known = clean.select(F.col("id").alias("book_id"))
+    matrix = materialize(rt.rating_matrix(read_marks(spark, data_dir)).join(known, "book_id", "left_semi"))
+    none = F.lit(0.0)
+    by_tags = content_pair_scores(materialize(content_weights(clean))).select(
+        "book_id", "rec_id", F.col("score").alias("content_score"), none.alias("rating_score")
+    )
+    by_ratings = pair_distances(matrix).select(
+        "book_id", "rec_id", none.alias("content_score"), (1 - F.col("distance")).alias("rating_score")
+    )
+    pairs = by_tags.unionByName(by_ratings).groupBy("book_id", "rec_id").agg(
+        F.sum("content_score").alias("content_score"), F.sum("rating_score").alias("rating_score")
+    )
+    scored = pairs.withColumn("score", (F.col("content_score") + F.col("rating_score")) / 2)
+    key = F.round("score", RANK_DECIMALS)
+    order = Window.partitionBy("book_id").orderBy(key.desc(), "rec_id")
+    ranked = scored.where(key > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return attach_titles(ranked, clean).select(
+        "book_id", F.col("rank").cast("int").alias("rank"), "rec_id", "title", "score", "content_score", "rating_score"
+    )
+
+
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early each model lists the books that users went on to rate, by best rank."""
     marks = read_marks(spark, data_dir)
