@@ -3,8 +3,8 @@
 An item may differ from a document's passage in up to ``k`` characters.  Split
 into ``k + 1`` pieces, at least one piece must then be there unchanged.  One
 automaton finds all pieces in one pass over a text; Myers' bit-parallel edit
-distance decides around each hit.  Short items must be there unchanged, as whole
-words.
+distance decides around each hit.  ``k`` follows from the item's length alone, and
+a passage begins and ends where words do.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from lectern.sources.tables import table_path
 
 ERROR_RATE = 0.05
-# Shorter items allow no edits.
-EDITED_FROM = 40
 # Letters, digits and underscores, but for scripts that put no spaces between words.
 JOINED = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 BLOCK_CHARS = 4 << 20
@@ -39,38 +37,39 @@ def pieces(length: int, errors: int) -> list[tuple[int, int]]:
     return list(zip(cuts[:-1], cuts[1:], strict=True))
 
 
-def passage_distance(item: str, text: str) -> int:
-    """The least edit distance between ``item`` and any part of ``text``."""
+def on_border(text: str, at: int) -> bool:
+    """Whether place ``at`` of ``text`` isn't inside a word."""
+    return not (0 < at < len(text) and JOINED.match(text, at - 1) and JOINED.match(text, at))
+
+
+def passage_distance(item: str, text: str, reach: int) -> int:
+    """The least edit distance between ``item`` and a beginning of ``text``, ``reach`` characters at most, that ends no word midway."""
     masks = defaultdict(int)
     for i, c in enumerate(item):
         masks[c] |= 1 << i
     full, top = (1 << len(item)) - 1, 1 << len(item) - 1
     plus, minus, distance = full, 0, len(item)
     least = distance
-    for c in text:
+    for end, c in enumerate(text[:reach], 1):
         equal = masks.get(c, 0)
         vertical = equal | minus
         across = (((equal & plus) + plus) ^ plus) | equal
         up, down = (minus | ~(across | plus)) & full, plus & across
         distance += (up & top > 0) - (down & top > 0)
-        least = min(least, distance)
-        up, down = up << 1 & full, down << 1 & full
+        if distance < least and on_border(text, end):
+            least = distance
+        up, down = (up << 1 | 1) & full, down << 1 & full
         plus, minus = (down | ~(vertical | up)) & full, up & vertical
     return least
 
 
-def on_borders(text: str, start: int, end: int) -> bool:
-    """Whether ``text[start:end]`` neither begins nor ends inside a word."""
-    return not any(0 < at < len(text) and JOINED.match(text, at - 1) and JOINED.match(text, at) for at in (start, end))
-
-
 class Finder:
     """Finds benchmark items in normalised texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
         import ahocorasick
 
-        self.items = [(i, text, int(len(text) * error_rate) if len(text) >= EDITED_FROM else 0) for i, text in items]
+        self.items = [(i, text, int(len(text) * error_rate)) for i, text in items]
         places = defaultdict(list)
         for n, (_, text, errors) in enumerate(self.items):
             for a, b in pieces(len(text), errors):
@@ -82,23 +81,23 @@ class Finder:
 
     def find(self, text: str) -> list[tuple[int, int]]:
         """``item_id, distance`` of each item that ``text`` holds."""
-        begins, whole = defaultdict(set), set()
+        begins = defaultdict(set)
         for end, (length, where) in self.automaton.iter(text):
             for n, offset in where:
-                if len(self.items[n][1]) >= EDITED_FROM:
-                    begins[n].add(end + 1 - length - offset)
-                elif n not in whole and on_borders(text, end + 1 - length, end + 1):
-                    whole.add(n)
-        found = [(self.items[n][0], 0) for n in sorted(whole)]
+                begins[n].add(end + 1 - length - offset)
+        found = []
         for n, starts in begins.items():
             item_id, item, errors = self.items[n]
-            least, reached = errors + 1, None
+            least, reach, checked = errors + 1, len(item) + errors, 0
+            # Passages that repeat within the text are compared once.
+            seen = set()
             for start in sorted(starts):
-                if reached is not None and start + len(item) + errors <= reached:
-                    continue
-                reached = start + len(item) + 2 * errors
-                window = text[max(0, start - errors) : reached]
-                least = min(least, 0 if item in window else passage_distance(item, window))
+                for at in range(max(checked, start - errors), min(start + errors, len(text)) + 1):
+                    passage = text[at : at + reach + 1]
+                    if on_border(text, at) and passage not in seen:
+                        seen.add(passage)
+                        least = min(least, passage_distance(item, passage, reach))
+                checked = max(checked, start + errors + 1)
                 if not least:
                     break
             if least <= errors:
@@ -110,8 +109,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     """``doc_id, item_id, distance``: every benchmark item that a document's text holds.
 
     Case and white space don't count.  ``distance`` is the number of characters
-    that differ, up to ``error_rate`` of the item's length.  Items of fewer than
-    40 characters must be there without a difference and as whole words.  Null and
+    that differ, up to ``error_rate`` of the item's length, between the item and a
+    passage of whole words.  Null and
     empty items are nowhere, null and empty texts hold nothing; repeated rows are
     reported each time.
 

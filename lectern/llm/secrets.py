@@ -3,7 +3,7 @@
 Ordinary words take few tokens of a byte-pair vocabulary for their length;
 random strings fall apart into many.  A string with few characters per token is
 therefore reported as ``random``, whatever characters it is made of, unless it
-has the form of a digest.
+has the form of a digest or joins words, dates and short numbers.
 """
 
 from __future__ import annotations
@@ -35,7 +35,10 @@ DIGEST = re.compile(
     "[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
     "|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
 )
+# Years, dates and numbers of one or two digits.
+NUMBER = re.compile("(19|20)[0-9]{2}([0-9]{4})?|[0-9]{1,2}")
 CHARACTERS_PER_TOKEN = 2.2
+CHARACTERS_PER_WORD_TOKEN = 2.5
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -58,15 +61,27 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def is_word(part: str, encoding) -> bool:
+    """Whether letters of any case read as a word: one token, or few for their number."""
+    tokens = len(encoding.encode_ordinary(f" {part.lower()}"))
+    return part.isalpha() and (tokens == 1 or len(part) >= CHARACTERS_PER_WORD_TOKEN * tokens)
+
+
+def is_name(string: str, encoding) -> bool:
+    """Whether ``string`` joins two or more parts, all of them words, dates or short numbers."""
+    parts = [part for part in re.split("[+/_=-]", string) if part]
+    return len(parts) > 1 and all(NUMBER.fullmatch(part) or is_word(part, encoding) for part in parts)
+
+
 def random_spans(text: str, encoding, least: float = CHARACTERS_PER_TOKEN) -> list[tuple[int, int, int]]:
-    """Long strings with fewer than ``least`` characters per token that are no digest."""
+    """Long strings with fewer than ``least`` characters per token that are no digest and no name."""
     found = []
     for m in STRING.finditer(text):
         string = m[0]
         if not DIGEST.fullmatch(string):
             # In parts, since one very long string takes the tokenizer more than its share of time.
             tokens = sum(len(encoding.encode_ordinary(string[a : a + 512])) for a in range(0, len(string), 512))
-            if len(string) < least * tokens:
+            if len(string) < least * tokens and not is_name(string, encoding):
                 found.append((m.start(), 3, m.end()))
     return found
 

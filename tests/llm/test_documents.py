@@ -260,16 +260,18 @@ def test_random_strings_of_few_kinds_of_characters():
                 key = "".join(rng.choice(list(characters), length))
                 assert secrets.random_spans(f"key {key}.", encoding) == [(4, 3, 4 + length)]
     assert secrets.random_spans("getHttpResponseCodeFromUrl org/apache/spark/sql/catalyst", encoding) == []
+    assert secrets.random_spans("MAX_RETRY_COUNT_PER_HOST 2026-03-01/2026-04-15 20260301_20260415-v", encoding) == []
 
 
 def edit_distance(item: str, text: str) -> int:
-    row = [0] * (len(text) + 1)
+    """To the nearest beginning of ``text`` that is followed by a space or the end, or ends with one."""
+    row = list(range(len(text) + 1))
     for i, c in enumerate(item, 1):
         new = [i]
         for j, d in enumerate(text, 1):
             new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (c != d)))
         row = new
-    return min(row)
+    return min(n for j, n in enumerate(row) if j in (0, len(text)) or " " in text[j - 1 : j + 1])
 
 
 def test_benchmark_items_with_edits(spark, docs, nothing):
@@ -278,15 +280,15 @@ def test_benchmark_items_with_edits(spark, docs, nothing):
     broken = item.replace("o", "00")
     held = spark.createDataFrame([(1, f"a {item} b"), (2, f"c{changed}d"), (3, broken), (4, None)], "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, "short"), (9, None)], "item_id long, text string")
-    assert rows(decontaminate.find_benchmark_items(held, items)) == [(1, 7, 0), (2, 7, 2)]
+    assert rows(decontaminate.find_benchmark_items(held, items)) == [(1, 7, 0), (2, 7, 4)]
     assert rows(decontaminate.drop_contaminated(held, items).select("doc_id")) == [(3,), (4,)]
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_benchmark_items(docs, none).count() == 0
     assert decontaminate.find_benchmark_items(nothing, items).count() == 0
     rng = np.random.default_rng(5)
     for _ in range(200):
-        a, b = ("".join(rng.choice(list("abc"), n)) for n in (rng.integers(1, 12), rng.integers(0, 20)))
-        assert decontaminate.passage_distance(a, b) == edit_distance(a, b)
+        a, b = ("".join(rng.choice(list("ab "), n)) for n in (rng.integers(1, 12), rng.integers(0, 20)))
+        assert decontaminate.passage_distance(a, b, len(b)) == edit_distance(a, b)
 
 
 def test_short_benchmark_items_as_whole_words(spark):
@@ -297,6 +299,17 @@ def test_short_benchmark_items_as_whole_words(spark):
     assert rows(found) == [(0, 1, 0), (0, 2, 0), (4, 3, 0), (5, 2, 0)]
 
 
+def test_edits_follow_from_the_length(spark):
+    """Items around every length at which one more edit is allowed, against plain edit distance."""
+    text = " ".join(f"word{i}" for i in range(20))
+    for length in (19, 20, 39, 40, 41, 60):
+        finder = decontaminate.Finder([(1, text[:length].strip())], decontaminate.ERROR_RATE)
+        item = finder.items[0][1]
+        for edits in range(4):
+            broken = item[:3] + "#" * edits + item[3 + edits :]
+            assert finder.find(f"so: {broken}, yes") == ([(1, edits)] if edits <= len(item) // 20 else [])
+
+
 def test_quality_on_held_out_labels(spark, data_root, nothing):
     tables = [spark.read.parquet(os.path.join(data_root, "sf0.01", f"{t}.parquet")) for t in ("documents", "labels")]
     found = quality.score_documents(*tables).join(tables[1], "doc_id").toPandas()
