@@ -27,6 +27,7 @@ STRENGTH = 2.0  # how many observations the next shorter context counts for
 CHARACTERS = 128.0
 STEPS = 40  # thresholds tried per unit of mean log-likelihood difference
 SALTS = 16
+TASK_URLS = 20_000
 
 
 def host_of(url: str) -> Column:
@@ -137,7 +138,9 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     distinct = urls.groupBy("host", "rest").agg(F.first("verdict").alias("verdict"), F.first("learn").alias("learn"))
     distinct = materialize(distinct.withColumn("key", F.xxhash64("host", "rest")))
     ratios = gram_scores(urls).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = _characters(distinct).withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int"))
+    # Spark sizes tasks by the short URLs, not by the characters they are spread into.
+    spread = distinct.repartition(distinct.count() // TASK_URLS + 1, "key")
+    salted = _characters(spread).withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int"))
     scores = salted.join(ratios, ["gram", "salt"]).groupBy("host", "rest").agg(F.avg("ratio").alias("score"))
     scored = materialize(distinct.join(scores, ["host", "rest"]))
     threshold = best_threshold(scored).first()["threshold"]

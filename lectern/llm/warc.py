@@ -13,6 +13,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,7 @@ RECORD = pa.schema(
     }
 )
 ARCHIVE_BYTES = 64 << 20
+RANGE_CAPTURES = 100_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "run string, place long, url_key string, captured string, page_id long, path string, at long, size long"
 
@@ -177,7 +179,10 @@ def write_archives(pages: DataFrame, folder: str, captured: str, least_bytes: in
 
 
 def capture_histories(runs: DataFrame) -> DataFrame:
-    """The captures of all runs ordered by URL key, time and page, partition after partition."""
+    """The captures of all runs ordered by URL key, time and page, partition after partition.
+
+    A task merges about ``RANGE_CAPTURES`` captures, however many there are.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {}
@@ -186,21 +191,23 @@ def capture_histories(runs: DataFrame) -> DataFrame:
                 key, captured, page_id, *where = entry[1:]
                 held.setdefault(run, []).append((key, captured, -1 if page_id is None else page_id, *where))
         kinds = {name: kind for name, kind in INDEX_KINDS.items() if name not in ("run", "place")}
-        merged = list(merge_runs(list(held.values())))
-        for a in range(0, len(merged), 10_000):
+        for part in batched(merge_runs(list(held.values())), 10_000):
             rows = [
-                dict(zip(kinds, (key, date, None if page < 0 else page, *where), strict=True))
-                for key, date, page, *where in merged[a : a + 10_000]
+                dict(zip(kinds, (key, date, None if page < 0 else page, *where), strict=True)) for key, date, page, *where in part
             ]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
     # The page is part of the range, so one much captured URL is spread as well.
-    ranges = runs.repartitionByRange("url_key", "captured", "page_id").sortWithinPartitions("run", "place")
+    count = runs.count() // RANGE_CAPTURES + 1
+    ranges = runs.repartitionByRange(count, "url_key", "captured", "page_id").sortWithinPartitions("run", "place")
     return ranges.mapInArrow(merge, INDEX.split(", ", 2)[2])
 
 
 def read_records(captures: DataFrame) -> DataFrame:
-    """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of the listed captures."""
+    """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of the listed captures.
+
+    Each archive is read by one task, and there are as many tasks as archives.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, source = None, None
@@ -214,7 +221,9 @@ def read_records(captures: DataFrame) -> DataFrame:
                 found.append(parse_record(source.read(size)))
             yield pa.RecordBatch.from_pylist(found, RECORD)
 
-    by_file = captures.select("path", "at", "size").repartition("path").sortWithinPartitions("path", "at")
+    places = materialize(captures.select("path", "at", "size"))
+    archives = places.select("path").distinct().count()
+    by_file = places.repartition(max(archives, 1), "path").sortWithinPartitions("path", "at")
     return by_file.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
