@@ -53,6 +53,11 @@ def test_best_pairs_hold_the_best_of_each_item(vectors, small_blocks):
             assert {b for b, dot in found[a].items() if dot < 0} == {b for key, b in pairs if key > 0}
 
 
+def test_no_more_than_the_best_leave_a_task(vectors, small_blocks):
+    positive = blocks.best_pairs(vectors, 4).where("dot > 0").groupBy("a").count()
+    assert positive.agg({"count": "max"}).first()[0] == 4
+
+
 def test_pair_distances_shuffle_no_pairs(spark):
     marks = spark.createDataFrame([(b, u, 5.0, "read") for b in range(20) for u in range(9)], "book_id long, user_id long, rating double, status string")
     plan = rating_pair_distances(materialize(rating_matrix(marks)))._jdf.queryExecution().executedPlan().toString()
