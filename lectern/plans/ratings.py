@@ -18,6 +18,9 @@ from lectern.sources import store
 from lectern.sources.tables import read_catalog, read_marks, read_messages
 from lectern.sources.workdir import materialize
 
+# So many marks are summed up per user in one task.
+MARKS_PER_TASK = 500_000
+
 
 def rated_marks_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marks without rating 0 and exact repeats, status dropped."""
@@ -89,16 +92,22 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: distinct books marked and rated, and the mean of distinct ratings.
 
     Status never matters here, so one distinct on (user, book, real rating)
-    replaces deduplicating whole rows; one grouped pass then gives all three
-    figures (the mean runs over distinct (book, rating) pairs).
+    replaces deduplicating whole rows; the mean runs over distinct (book, rating)
+    pairs.  The marks are dealt by user once, and every step works on those parts.
     """
-    marks = read_marks(spark, data_dir).where(F.col("user_id").isNotNull())
+    marks = read_marks(spark, data_dir)
+    parts = 1 + marks.count() // MARKS_PER_TASK
+    marks = marks.where(F.col("user_id").isNotNull())
     real = F.col("rating").isNotNull() & ~F.isnan("rating") & (F.col("rating") != 0)
-    pairs = marks.select("user_id", "book_id", F.when(real, F.col("rating")).alias("real_rating")).distinct()
-    return pairs.groupBy("user_id").agg(
-        F.countDistinct("book_id").alias("n_books"),
-        F.countDistinct(F.when(F.col("real_rating").isNotNull(), F.col("book_id"))).alias("n_rated"),
-        F.avg(F.when(F.col("book_id").isNotNull(), F.col("real_rating"))).alias("avg_rating"),
+    rows = marks.select("user_id", "book_id", F.when(real, F.col("rating")).alias("real_rating"))
+    books = rows.repartition(parts, "user_id").distinct().groupBy("user_id", "book_id").agg(
+        F.count("real_rating").alias("n"), F.sum("real_rating").alias("total")
+    )
+    known = F.col("book_id").isNotNull()
+    return books.groupBy("user_id").agg(
+        F.count("book_id").alias("n_books"),
+        F.count(F.when(known & (F.col("n") > 0), 1)).alias("n_rated"),
+        F.try_divide(F.sum(F.when(known, F.col("total"))), F.sum(F.when(known, F.col("n")))).alias("avg_rating"),
     )
 
 

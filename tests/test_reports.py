@@ -133,3 +133,10 @@ def test_hit_rate(spark, small_shop):
 def test_model_changes(spark, small_shop):
     rows = maintenance.content_model_changes(spark, small_shop).collect()
     assert sorted(map(tuple, rows)) == [(1, 1, 2, 1, True), (2, 1, 2, 1, False), (3, 0, 2, 0, True)]
+
+
+def test_user_activity_deals_the_marks_once(spark, scratch_dir):
+    marks = [(1, 7, 4.0, "read"), (1, 7, 4.0, "planned"), (1, 7, 2.0, "read"), (2, 7, 0.0, "read"), (None, 7, 9.0, "read"), (3, 8, None, "read")]
+    found = ratings.user_activity_summary(spark, store(spark, scratch_dir, shelf_marks=marks))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {tuple(r) for r in found.collect()} == {(7, 2, 1, 3.0), (8, 1, 0, None)}
