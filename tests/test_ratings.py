@@ -37,6 +37,12 @@ def test_matrix_rules(spark):
     assert not any(k[0] is None for k in m)
 
 
+def test_norms_and_cells_read_the_same_marks(spark):
+    plan = rt.rating_matrix(spark.createDataFrame(MARKS, SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("xxhash64" in line for line in filters)
+
+
 def test_distances_and_neighbors(spark):
     matrix = rt.rating_matrix(spark.createDataFrame(MARKS, SCHEMA))
     d = {(r.book_id, r.rec_id): r.distance for r in rating_pair_distances(matrix).collect()}
