@@ -7,7 +7,7 @@ import pytest
 
 from lectern.operators import blocks
 from lectern.operators.ratings import rating_matrix
-from lectern.operators.similarity import rating_pair_distances
+from lectern.operators.similarity import all_content_scores, content_pair_scores, rating_pair_distances
 from lectern.sources.workdir import materialize
 
 
@@ -62,3 +62,11 @@ def test_pair_distances_shuffle_no_pairs(spark):
     marks = spark.createDataFrame([(b, u, 5.0, "read") for b in range(20) for u in range(9)], "book_id long, user_id long, rating double, status string")
     plan = rating_pair_distances(materialize(rating_matrix(marks)))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
+def test_content_scores_of_crowded_terms_shuffle_no_pairs(spark, small_blocks):
+    rows = [(i, f"t{d}", (1 + (i * d) % 5) / 8) for i in range(60) for d in range(12) if (i + d) % 3]
+    weights = materialize(spark.createDataFrame(rows, "id long, term string, weight double"))
+    found = all_content_scores(weights, crowd=10)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, content_pair_scores(weights).collect()))
