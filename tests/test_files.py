@@ -1,8 +1,12 @@
 """Uploaded CSV lines, rejects, and the snapshot round trip."""
 
+import time
+
+from pyspark.sql import functions as F
+
 from lectern.sources import store
 from lectern.sources.csv_lines import read_uploaded_catalog, read_uploaded_ratings, upload_rejects
-from lectern.sources.snapshots import CATALOG_SNAPSHOT, RATINGS_SNAPSHOT, read_snapshot, write_snapshot
+from lectern.sources.snapshots import CATALOG_SNAPSHOT, RATINGS_SNAPSHOT, plain_decimal, read_snapshot, write_snapshot
 
 # Made-up upload lines for the test, deliberately malformed in places.
 LINES = [
@@ -91,3 +95,10 @@ def test_snapshots_keep_line_breaks_and_plain_decimals(spark, scratch_dir):
     v = write_snapshot(spark.createDataFrame(marks, "book_id bigint, user_id bigint, rating double, status string"), scratch_dir, RATINGS_SNAPSHOT)
     assert sorted(map(tuple, read_snapshot(spark, v, RATINGS_SNAPSHOT).collect())) == marks
     assert "E" not in "".join(r.value for r in spark.read.text(f"{v.path}/data").collect())
+
+
+def test_plain_numbers_are_written_without_matching_patterns(spark):
+    numbers = spark.range(0, 1_000_000, 1, 1).select((F.col("id") % 1000 / 8).alias("x"))
+    start = time.monotonic()
+    assert numbers.where(plain_decimal(F.col("x")) == F.col("x").cast("string")).count() == 1_000_000
+    assert time.monotonic() - start < 12
