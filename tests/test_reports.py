@@ -121,7 +121,9 @@ def test_tag_ratings(spark, small_shop):
 
 
 def test_user_recommendations_skip_marked_books(spark, small_shop):
-    rows = ratings.user_recommendations(spark, small_shop).collect()
+    found = ratings.user_recommendations(spark, small_shop)
+    assert found._jdf.queryExecution().executedPlan().toString().count("- Exchange ") == 1
+    rows = found.collect()
     assert [(r.user_id, r.rank, r.rec_id, round(r.score, 4), r.because_of) for r in rows] == [(1, 1, 2, 7.0711, 1)]
 
 
