@@ -43,6 +43,15 @@ def test_norms_and_cells_read_the_same_marks(spark):
     assert filters and not any("xxhash64" in line for line in filters)
 
 
+def test_tasks_follow_the_number_of_marks(spark, monkeypatch):
+    monkeypatch.setattr(rt, "MARKS_PER_TASK", 100)
+    marks = [(i % 7, i % 300, float(i % 5 + 1), "read") for i in range(2050)]
+    marks = spark.createDataFrame(marks, SCHEMA)
+    matrix = rt.rating_matrix(marks)
+    assert matrix.rdd.getNumPartitions() == rt.rating_conflicts(marks).rdd.getNumPartitions() == 21
+    assert matrix.count() == marks.select("book_id", "user_id").distinct().count()
+
+
 def test_distances_and_neighbors(spark):
     matrix = rt.rating_matrix(spark.createDataFrame(MARKS, SCHEMA))
     d = {(r.book_id, r.rec_id): r.distance for r in rating_pair_distances(matrix).collect()}
