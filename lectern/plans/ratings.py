@@ -142,9 +142,20 @@ def marks_without_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per book, a HyperLogLog++ estimate of its distinct raters."""
-    marks = read_marks(spark, data_dir).where(F.col("book_id").isNotNull())
-    return marks.groupBy("book_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+    """Per book, a HyperLogLog++ estimate of its distinct raters.
+
+    A sketch takes 13 KB, so each is made in one task, which has few books.  The users
+    of very popular books are dealt over several sketches, whose estimates add up.
+    """
+    marks = read_marks(spark, data_dir).where(F.col("book_id").isNotNull()).select("book_id", "user_id")
+    sizes = marks.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
+    popular = sizes.where(F.col("n") > rt.MARKS_PER_TASK).select("book_id", F.lit(True).alias("popular"))
+    copy = F.when(F.col("popular"), F.pmod(F.xxhash64("user_id"), F.lit(rt.NORM_COPIES))).otherwise(0)
+    dealt = marks.join(F.broadcast(popular), "book_id", "left").select("book_id", "user_id", copy.alias("copy"))
+    sketches = dealt.repartition(rt.task_count(marks), "book_id", "copy").groupBy("book_id", "copy").agg(
+        F.approx_count_distinct("user_id", rsd).alias("n")
+    )
+    return sketches.groupBy("book_id").agg(F.sum("n").cast("double").alias("users_est"))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
