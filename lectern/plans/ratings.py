@@ -18,8 +18,8 @@ from lectern.sources import store
 from lectern.sources.tables import read_catalog, read_marks, read_messages
 from lectern.sources.workdir import materialize
 
-# So many marks are summed up per user in one task.
-MARKS_PER_TASK = 500_000
+# So many pairs of a term and a reader are deduplicated in one task.
+READERS_PER_TASK = 2_000_000
 
 
 def rated_marks_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,8 +212,11 @@ def tag_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.sum("total") / F.sum("n")).alias("avg_rating"),
         )
     )
-    shared = terms.join(per_term.where(F.col("rated_books") > 1).select("term"), "term", "left_semi")
-    readers = shared.join(rated.select("id", "user_id"), "id").groupBy("term").agg(F.countDistinct("user_id").alias("readers"))
+    several = per_term.where(F.col("rated_books") > 1)
+    parts = 1 + (several.agg(F.sum("ratings")).first()[0] or 0) // READERS_PER_TASK
+    shared = terms.join(several.select("term"), "term", "left_semi")
+    pairs = shared.join(rated.select("id", "user_id"), "id").select("term", "user_id").repartition(parts, "term", "user_id")
+    readers = pairs.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("readers"))
     return per_term.join(readers, "term", "left").select(
         "term", "books", "rated_books", F.coalesce("readers", "ratings").alias("readers"), "ratings", "avg_rating"
     )

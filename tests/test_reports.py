@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from lectern.operators import ratings as rt
 from lectern.plans import calls, maintenance, ratings
 
 # All rows are made up for the tests.
@@ -120,6 +121,21 @@ def test_tag_ratings(spark, small_shop):
     ]
 
 
+def test_readers_are_counted_in_tasks_sized_by_the_data(spark, small_shop, monkeypatch):
+    monkeypatch.setattr(ratings, "READERS_PER_TASK", 1)
+    rows = ratings.tag_rating_summary(spark, small_shop)
+    assert "REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
+    assert {r.term: r.readers for r in rows.collect()} == {"aa": 2, "aa bb": 2, "bb": 2}
+
+
+def test_sketches_of_popular_books_add_up(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rt, "MARKS_PER_TASK", 500)
+    marks = [(1, i % 4000, 5.0, "read") for i in range(5000)] + [(2, i, 5.0, "read") for i in range(3)] + [(1, None, 5.0, "read")]
+    found = ratings.approx_distinct_raters(spark, store(spark, scratch_dir, shelf_marks=marks))
+    users = {r.book_id: r.users_est for r in found.collect()}
+    assert users[1] == pytest.approx(4000, rel=0.03) and users[2] == 3
+
+
 def test_user_recommendations_skip_marked_books(spark, small_shop):
     found = ratings.user_recommendations(spark, small_shop)
     assert found._jdf.queryExecution().executedPlan().toString().count("- Exchange ") == 1
