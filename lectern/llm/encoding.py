@@ -20,16 +20,21 @@ JOINED = 2000
 PROBE = "It's 12 small\n  probes!!,\tDéjà, vu. \n"
 
 
-def _among(characters: bytes) -> np.ndarray:
-    found = np.zeros(256, bool)
-    found[list(characters)] = True
-    return found
+def _among(characters: bytes) -> bytes:
+    """A table for ``_found``: 1 for each of the characters."""
+    return bytes(c in characters for c in range(256))
 
 
 PRINTED = _among(bytes(range(0x21, 0x7F)))
 LETTER = _among(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 LATIN_LETTER = _among(bytes({*range(0x80, 0xC0)} - {0x97, 0xB7}))  # second bytes of À to ÿ, without × and ÷
 MARK = _among(b".,;:!?*#$%&")
+BLANK = SPACE.tobytes()
+
+
+def _found(table: bytes, data: np.ndarray) -> np.ndarray:
+    """For each byte, whether ``table`` has it; ``translate`` is much faster than indexing an array by bytes."""
+    return np.frombuffer(data.tobytes().translate(table), bool)
 
 
 def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,9 +61,9 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     """
     last = np.concatenate([np.zeros(2, np.uint8), data])
     before, ahead = last[1:-1], last[:-2]
-    solid = PRINTED[before] | (before >= 0x80) & (ahead >= 0xC3) & (ahead < 0xE0)
-    letter = LETTER[before] | LATIN_LETTER[before] & (ahead == 0xC3)
-    return SPACE[data] & solid | MARK[data] & letter
+    solid = _found(PRINTED, before) | (before >= 0x80) & (ahead >= 0xC3) & (ahead < 0xE0)
+    letter = _found(LETTER, before) | _found(LATIN_LETTER, before) & (ahead == 0xC3)
+    return _found(BLANK, data) & solid | _found(MARK, data) & letter
 
 
 class Encoder:
@@ -91,7 +96,7 @@ class Encoder:
         """Encodes new pieces; returns their places among the known ones."""
         data, at = string_bytes(pieces)
         # Words with a space before them can follow one another in one string.
-        joins = (data[at[:-1]] == 0x20) & LETTER[data[at[1:] - 1]]
+        joins = (data[at[:-1]] == 0x20) & _found(LETTER, data[at[1:] - 1])
         alone, joined = np.flatnonzero(~joins), np.flatnonzero(joins)
         texts = [pieces.take(pa.array(x)).cast(pa.large_string()).to_pylist() for x in (alone, joined)]
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts[0], add_special_tokens=False)]
@@ -133,7 +138,9 @@ class Encoder:
             if a < b:
                 own = cuts[a : b + 1]
                 found = byte_strings(data[own[0] : own[-1]], own - own[0]).dictionary_encode()
-                yield np.searchsorted(at, own[:-1], "right") - 1, self._look_up(found.dictionary)[found.indices.to_numpy()]
+                # Every text starts at a cut, so its pieces lie between two of them.
+                owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(own[:-1], at)))
+                yield owner, self._look_up(found.dictionary)[found.indices.to_numpy()]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of ids of each text; null texts have none."""

@@ -12,6 +12,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 MAGIC = b"WVM1"
 BLOCK = 4096  # bits between two stored counts of ones
@@ -35,7 +36,9 @@ class WaveletMatrix:
         for level in reversed(range(bits)):
             ones = (rest >> level & 1).astype(bool)
             planes.append(np.packbits(ones))
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            # Arrow filters random bits faster than NumPy does.
+            column = pa.array(rest)
+            rest = np.concatenate([column.filter(pa.array(side)).to_numpy() for side in (~ones, ones)])
         return cls(len(ids), planes)
 
     def decode(self, dtype: np.dtype) -> np.ndarray:
